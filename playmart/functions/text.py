@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -56,7 +57,7 @@ def _norm_one(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def loose_key(s: pd.Series) -> pd.Series:
     """Unicode NFC form, outer white space stripped, full Unicode lower case.
 
