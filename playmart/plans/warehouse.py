@@ -98,6 +98,20 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{target}'")
         self.spark.catalog.refreshTable(self.qualified(spec.name))
 
+    def swap(self, name: str, df: DataFrame) -> None:
+        """Write rows to a new folder, then point table ``name`` at it (creating the table if absent).
+
+        The rows may be computed from the table's current contents: those files
+        are only read, never overwritten.
+        """
+        target = self._new_location(name)
+        df.write.parquet(target)
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{target}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+        else:
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{target}'")
+
     def next_id(self, table: str, column: str) -> int:
         """One past the largest id stored (0 for an empty table), so appended ids never repeat."""
         top = self.table(table).agg(F.max(column)).first()[0]
@@ -224,10 +238,7 @@ def deduplicate_table(wh: Warehouse, name: str) -> DataFrame:
     if spec is not None:
         wh.replace(spec, rows)
     else:
-        target = wh._new_location(name)
-        rows.write.parquet(target)
-        wh.spark.sql(f"ALTER TABLE {wh.qualified(name)} SET LOCATION '{target}'")
-        wh.spark.catalog.refreshTable(wh.qualified(name))
+        wh.swap(name, rows)
     return wh.table(name)
 
 
