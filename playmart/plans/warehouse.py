@@ -51,7 +51,7 @@ class Warehouse:
         return f"{self.location}/{table}/{uuid.uuid4().hex[:12]}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
