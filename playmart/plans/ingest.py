@@ -113,8 +113,10 @@ def _staged_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     wh = Warehouse.fresh(spark, "staging")
     wh.create(STAGING_EVENTS)
     wh.create(STAGING_SONGS)
-    load_staging(wh, listen_log_lines(spark, folder), song_file_texts(spark, folder),
-                 read_path_map(log_json_paths(spark, folder)))
+    _, _, kept = load_staging(wh, listen_log_lines(spark, folder), song_file_texts(spark, folder),
+                              read_path_map(log_json_paths(spark, folder)))
+    for df in kept:
+        df.unpersist()
     return wh
 
 

@@ -142,8 +142,13 @@ def _with_ids(wh: Warehouse, rows: DataFrame, start: int) -> DataFrame:
 
 
 def load_staging(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
-                 path_map: list[tuple[str, str]] | None) -> None:
-    """Validate and append log lines and catalog files to staging; invalid ones go to quarantine tables."""
+                 path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Validate and append log lines and catalog files to staging; invalid ones go to quarantine tables.
+
+    Returns this run's staged events and songs, and the kept (persisted) parses
+    they come from, so the star tables are built without parsing again;
+    callers unpersist the parses when done.
+    """
     plines = persist_parse(parse_log_lines(lines, path_map))
     pfiles = persist_parse(parse_song_files(song_files))
     staged_lines, bad_lines = split_parsed_lines(plines)
@@ -152,28 +157,30 @@ def load_staging(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
     bad_lines.write.mode("append").saveAsTable(wh.qualified(REJECTED_LINES))
     wh.append(STAGING_SONGS, staged_files)
     bad_files.write.mode("append").saveAsTable(wh.qualified(REJECTED_FILES))
-    plines.unpersist()
-    pfiles.unpersist()
+    return staged_lines, staged_files, [plines, pfiles]
 
 
 def run_etl(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
             path_map: list[tuple[str, str]] | None = None) -> DataFrame:
     """Stage raw lines and files, then append songplays, users, songs, artists and time; count all seven.
 
-    Tables are appended to, so a second run without a reset doubles them.  The
-    time dimension is built from the songplays rows just written.
+    The star rows come from the rows staged by this run and are appended, so a
+    second run without a reset doubles every table.  The time dimension is
+    built from the songplays rows this run wrote.
     """
     for spec in ALL_TABLES:
         wh.create(spec)
-    load_staging(wh, lines, song_files, path_map)
-    events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
+    events, songs, kept = load_staging(wh, lines, song_files, path_map)
     star = build_star(events, songs)
     start = wh.next_id(SONGPLAYS.name, "sp_songplay_id")
-    wh.append(SONGPLAYS, _with_ids(wh, star["songplays"], start))
+    fact = _with_ids(wh, star["songplays"], start)
+    wh.append(SONGPLAYS, fact)
     wh.append(USERS, star["users"])
     wh.append(SONGS, star["songs"])
     wh.append(ARTISTS, star["artists"])
-    wh.append(TIME, dim_time(wh.table(SONGPLAYS.name)))
+    wh.append(TIME, dim_time(fact))
+    for df in kept:
+        df.unpersist()
     return wh.counts([t.name for t in ALL_TABLES])
 
 
