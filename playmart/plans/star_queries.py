@@ -131,6 +131,20 @@ def plays_by_release_decade(fact: DataFrame, songs: DataFrame) -> DataFrame:
         F.sum("n").alias("play_count"), F.countDistinct("s_song_id").alias("songs"))
 
 
+def plays_by_level_and_hour(fact: DataFrame, users: DataFrame, time: DataFrame,
+                            max_replicated_rows: int = 2_000_000) -> DataFrame:
+    """Plays per listener level and hour of day over fact, users (replicated) and time (size decides)."""
+    from playmart.operators.layout import replicated
+
+    f = _collapse(fact, ["sp_user_id", "sp_level", "sp_start_time"])
+    u = replicated(users.select("u_user_id", "u_level"), "all", max_replicated_rows)
+    t = replicated(time.select("t_start_time", "t_hour"), "auto")
+    j = f.join(u, (F.col("sp_user_id") == F.col("u_user_id")) & (F.col("sp_level") == F.col("u_level"))).join(
+        t, F.col("sp_start_time") == F.col("t_start_time"))
+    return j.groupBy(F.col("u_level").alias("level"), F.col("t_hour").cast("int").alias("hour")).agg(
+        F.sum("n").alias("play_count"))
+
+
 # --- jobs over the source tables -------------------------------------------------------------
 
 
@@ -180,6 +194,15 @@ def top_artists_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return top_artists(fact, k)
 
 
+def layout_replicated_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per level and hour, joining the fact to a replicated users copy and a size-decided time dimension."""
+    from playmart.operators.star import dim_time, matched_play_times
+
+    log, cat = _sources(spark, folder)
+    fact = songplay_counts(log, cat, ["sp_user_id", "sp_level", "sp_start_time"])
+    return plays_by_level_and_hour(fact, dim_users(log), dim_time(matched_play_times(log, cat)))
+
+
 def plays_by_release_decade_job(spark: SparkSession, folder: str) -> DataFrame:
     log, cat = _sources(spark, folder)
     fact = songplay_counts(log, cat, ["sp_song_id"])
@@ -259,6 +282,11 @@ SELECT sp_artist_id AS artist_id, count(*) AS play_count, count(DISTINCT sp_user
 FROM songplays GROUP BY 1 ORDER BY play_count DESC, artist_id LIMIT 20
 """
 
+LAYOUT_REPLICATED_SQL = STAR_SQL + """
+SELECT u.u_level AS level, CAST(hour(f.sp_start_time) AS INTEGER) AS hour, count(*) AS play_count
+FROM songplays f JOIN users u ON f.sp_user_id = u.u_user_id AND f.sp_level = u.u_level GROUP BY 1, 2
+"""
+
 PLAYS_BY_RELEASE_DECADE_SQL = STAR_SQL + """
 SELECT CAST(CASE WHEN s.s_year IS NULL OR s.s_year = 0 THEN NULL ELSE s.s_year - s.s_year % 10 END AS INTEGER)
          AS decade,

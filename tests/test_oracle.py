@@ -18,6 +18,7 @@ CASES = [
     ("star_queries", "session_time_parts_job", "SESSION_TIME_PARTS_SQL", False),
     ("star_queries", "top_artists_job", "TOP_ARTISTS_SQL", True),
     ("star_queries", "plays_by_release_decade_job", "PLAYS_BY_RELEASE_DECADE_SQL", False),
+    ("star_queries", "layout_replicated_job", "LAYOUT_REPLICATED_SQL", False),
     ("star_jobs", "dim_users_job", "DIM_USERS_SQL", False),
     ("star_jobs", "dim_songs_job", "DIM_SONGS_SQL", False),
     ("star_jobs", "dim_artists_job", "DIM_ARTISTS_SQL", False),
