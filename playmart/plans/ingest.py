@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.partitioning import spread
 from playmart.plans.warehouse import REJECTED_FILES, REJECTED_LINES, Warehouse, persist_parse
 from playmart.session import new_folder
 from playmart.sources.events import parse_log_lines, read_path_map, split_parsed_lines
@@ -42,7 +43,7 @@ def _write_files(df: DataFrame, path: str) -> None:
 def stage_files(lines: DataFrame, path_map: list[tuple[str, str]] | None,
                 root: str) -> tuple[DataFrame, DataFrame]:
     """Stage the given files' lines, replacing earlier rows of those files; (per-file counts, parsed lines)."""
-    parsed = persist_parse(parse_log_lines(lines, path_map))
+    parsed = persist_parse(parse_log_lines(spread(lines), path_map))
     staged, rejected = split_parsed_lines(parsed, keep_file=True)
     _write_files(staged, f"{root}/{STAGED}")
     _write_files(rejected, f"{root}/{QUARANTINE}")
@@ -94,7 +95,7 @@ def compact_song_files(files: DataFrame, path: str, rows_per_file: int = 1_000_0
     Returns (compacted rows read back, rejected files).  The number of output
     files follows the number of valid records, not the number of input files.
     """
-    parsed = persist_parse(parse_song_files(files))
+    parsed = persist_parse(parse_song_files(spread(files)))
     staged, rejected = split_parsed_files(parsed, keep_file=True)
     n = staged.count()
     staged.repartition(max(1, math.ceil(n / rows_per_file))).write.mode("overwrite").parquet(f"{path}/records")
@@ -107,37 +108,42 @@ def compact_song_files(files: DataFrame, path: str, rows_per_file: int = 1_000_0
 # --- jobs over the source tables -------------------------------------------------------------
 
 
-def _staged_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    from playmart.plans.warehouse import load_staging
+def _staged_events(spark: SparkSession, folder: str) -> Warehouse:
+    from playmart.plans.warehouse import stage_events
 
     wh = Warehouse.fresh(spark, "staging")
-    wh.create(STAGING_EVENTS)
-    wh.create(STAGING_SONGS)
-    _, _, kept = load_staging(wh, listen_log_lines(spark, folder), song_file_texts(spark, folder),
-                              read_path_map(log_json_paths(spark, folder)))
-    for df in kept:
-        df.unpersist()
+    _, parsed = stage_events(wh, listen_log_lines(spark, folder), read_path_map(log_json_paths(spark, folder)))
+    parsed.unpersist()
+    return wh
+
+
+def _staged_songs(spark: SparkSession, folder: str) -> Warehouse:
+    from playmart.plans.warehouse import stage_songs
+
+    wh = Warehouse.fresh(spark, "staging")
+    _, parsed = stage_songs(wh, song_file_texts(spark, folder))
+    parsed.unpersist()
     return wh
 
 
 def load_staging_events_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage ``listen_log_lines`` by the JSON path map; the staged rows."""
-    return _staged_warehouse(spark, folder).table(STAGING_EVENTS.name)
+    return _staged_events(spark, folder).table(STAGING_EVENTS.name)
 
 
 def quarantine_bad_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of ``listen_log_lines`` that cannot be staged, with the reason."""
-    return _staged_warehouse(spark, folder).table(REJECTED_LINES).select("log_file", "line_no", "reason")
+    return _staged_events(spark, folder).table(REJECTED_LINES).select("log_file", "line_no", "reason")
 
 
 def load_staging_songs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage ``song_file_texts`` by key name; the staged rows."""
-    return _staged_warehouse(spark, folder).table(STAGING_SONGS.name)
+    return _staged_songs(spark, folder).table(STAGING_SONGS.name)
 
 
 def quarantine_bad_song_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Files of ``song_file_texts`` that cannot be staged, with the reason."""
-    return _staged_warehouse(spark, folder).table(REJECTED_FILES).select("song_file", "reason")
+    return _staged_songs(spark, folder).table(REJECTED_FILES).select("song_file", "reason")
 
 
 def compact_song_files_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import assign_ids
+from playmart.operators.partitioning import spread
 from playmart.operators.quality import enforce_columns
 from playmart.operators.star import dim_artists, dim_songs, dim_time, dim_users, songplay_rows
 from playmart.session import new_folder
@@ -141,23 +142,35 @@ def _with_ids(wh: Warehouse, rows: DataFrame, start: int) -> DataFrame:
     return assign_ids(checked, "sp_songplay_id", start=start)
 
 
-def load_staging(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
-                 path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """Validate and append log lines and catalog files to staging; invalid ones go to quarantine tables.
+def stage_events(wh: Warehouse, lines: DataFrame,
+                 path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame]:
+    """Validate and append log lines to staging_events; invalid lines go to the quarantine table.
 
-    Returns this run's staged events and songs, and the kept (persisted) parses
-    they come from, so the star tables are built without parsing again;
-    callers unpersist the parses when done.
+    Returns (this run's staged rows, the kept parse they come from); the parse
+    is persisted so later steps do not parse again, and callers unpersist it.
     """
-    plines = persist_parse(parse_log_lines(lines, path_map))
-    pfiles = persist_parse(parse_song_files(song_files))
-    staged_lines, bad_lines = split_parsed_lines(plines)
-    staged_files, bad_files = split_parsed_files(pfiles)
-    wh.append(STAGING_EVENTS, staged_lines)
-    bad_lines.write.mode("append").saveAsTable(wh.qualified(REJECTED_LINES))
-    wh.append(STAGING_SONGS, staged_files)
-    bad_files.write.mode("append").saveAsTable(wh.qualified(REJECTED_FILES))
-    return staged_lines, staged_files, [plines, pfiles]
+    parsed = persist_parse(parse_log_lines(spread(lines), path_map))
+    staged, bad = split_parsed_lines(parsed)
+    wh.append(STAGING_EVENTS, staged)
+    bad.write.mode("append").saveAsTable(wh.qualified(REJECTED_LINES))
+    return staged, parsed
+
+
+def stage_songs(wh: Warehouse, song_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate and append catalog files to staging_songs; invalid files go to the quarantine table."""
+    parsed = persist_parse(parse_song_files(spread(song_files)))
+    staged, bad = split_parsed_files(parsed)
+    wh.append(STAGING_SONGS, staged)
+    bad.write.mode("append").saveAsTable(wh.qualified(REJECTED_FILES))
+    return staged, parsed
+
+
+def load_staging(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
+                 path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Stage both sources; returns this run's staged events and songs and the kept parses to unpersist."""
+    events, parsed_lines = stage_events(wh, lines, path_map)
+    songs, parsed_files = stage_songs(wh, song_files)
+    return events, songs, [parsed_lines, parsed_files]
 
 
 def run_etl(wh: Warehouse, lines: DataFrame, song_files: DataFrame,

@@ -79,6 +79,49 @@ def json_type_ok(v: Column, key: str, dtype: T.DataType) -> Column:
     return absent | ok
 
 
+# JSON value types (as schema_of_variant names them) each column type accepts; VOID is JSON null.
+ACCEPTED_TYPES = {
+    "string": "STRING|VOID",
+    "int": "BIGINT|VOID",
+    "bigint": "BIGINT|VOID",
+    "double": "BIGINT|DOUBLE|FLOAT|DECIMAL|VOID",
+    "decimal": "BIGINT|DOUBLE|FLOAT|DECIMAL|VOID",
+}
+
+
+def _type_class(dtype: T.DataType) -> str:
+    name = dtype.simpleString()
+    return "decimal" if name.startswith("decimal") else name
+
+
+def types_ok(v: Column, keys: list[tuple[str, T.DataType]]) -> Column:
+    """True when every listed key is absent or holds a value of its column's JSON type.
+
+    One ``schema_of_variant`` over the whole object names each top-level
+    value's type; a single pattern then finds any key whose type its column
+    does not accept.  Integer columns are also checked for range.
+    """
+    groups: dict[str, list[str]] = {}
+    for key, dtype in keys:
+        groups.setdefault(_type_class(dtype), []).append(re.escape(key))
+    wrong = "|".join(
+        f"(?:(?:<|, )(?:{'|'.join(names)}): (?!(?:{ACCEPTED_TYPES[cls]})\\b))" for cls, names in groups.items())
+    ok = ~F.schema_of_variant(v).rlike(wrong)
+    for key, dtype in keys:
+        if isinstance(dtype, T.IntegerType):
+            value = F.try_variant_get(v, _json_path(key), "variant")
+            fits = F.try_variant_get(v, _json_path(key), "int").isNotNull()
+            ok = ok & (value.isNull() | F.is_variant_null(value) | fits)
+    return ok
+
+
+def typed_values(text: Column, keys: list[tuple[str, str, T.DataType]]) -> list[Column]:
+    """The values of valid records, read by key with one typed JSON parse, aliased to their columns."""
+    schema = T.StructType([T.StructField(key, dtype) for _, key, dtype in keys])
+    rec = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    return [rec[key].alias(col) for col, key, _ in keys]
+
+
 def one_object(text: Column) -> tuple[Column, Column]:
     """(parsed variant, is exactly one JSON object) for a text column.
 
@@ -100,17 +143,13 @@ def parse_log_lines(lines: DataFrame, path_map: list[tuple[str, str]] | None = N
     v, is_obj = one_object(text)
     allowed = F.array(*[F.lit(k) for _, k in path_map])
     unknown = F.size(F.array_except(F.json_object_keys(text), allowed)) > 0
-    type_ok = None
-    for col, key in path_map:
-        ok = json_type_ok(F.col("_v"), key, types[col])
-        type_ok = ok if type_ok is None else (type_ok & ok)
+    type_ok = types_ok(F.col("_v"), [(key, types[col]) for col, key in path_map])
     reason = (
         F.when(~F.col("_obj"), F.lit(NOT_JSON))
         .when(F.col("_unknown"), F.lit(UNKNOWN_KEY))
         .when(~type_ok, F.lit(WRONG_TYPE))
     )
-    values = [F.try_variant_get(F.col("_v"), _json_path(key), types[col].simpleString()).alias(col)
-              for col, key in path_map]
+    values = typed_values(text, [(col, key, types[col]) for col, key in path_map])
     staged = lines.select("*", v.alias("_v"), is_obj.alias("_obj"), unknown.alias("_unknown"))
     return staged.select(*lines.columns, *values, reason.alias("reason"))
 

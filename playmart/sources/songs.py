@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.sources.events import NOT_JSON, WRONG_TYPE, _json_path, json_type_ok, one_object
+from playmart.sources.events import NOT_JSON, WRONG_TYPE, one_object, typed_values, types_ok
 from playmart.specs import SONG_FIELDS
 
 # Keys checked for type: the staging columns plus num_songs, which is not stored.
@@ -22,13 +22,9 @@ CHECKED_SONG_KEYS = tuple((c.name, c.dtype) for c in SONG_FIELDS) + (("num_songs
 def parse_song_files(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Add the nine typed staging columns and ``reason`` (null for valid files)."""
     v, is_obj = one_object(F.col(body_col))
-    type_ok = None
-    for key, dtype in CHECKED_SONG_KEYS:
-        ok = json_type_ok(F.col("_v"), key, dtype)
-        type_ok = ok if type_ok is None else (type_ok & ok)
+    type_ok = types_ok(F.col("_v"), list(CHECKED_SONG_KEYS))
     reason = F.when(~F.col("_obj"), F.lit(NOT_JSON)).when(~type_ok, F.lit(WRONG_TYPE))
-    values = [F.try_variant_get(F.col("_v"), _json_path(c.name), c.dtype.simpleString()).alias(c.name)
-              for c in SONG_FIELDS]
+    values = typed_values(F.col(body_col), [(c.name, c.name, c.dtype) for c in SONG_FIELDS])
     staged = files.select("*", v.alias("_v"), is_obj.alias("_obj"))
     return staged.select(*files.columns, *values, reason.alias("reason"))
 
