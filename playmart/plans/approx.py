@@ -42,8 +42,8 @@ def approx_top_songs(log: DataFrame, support: float = 0.01) -> DataFrame:
     counts are exact, well inside the allowed error.
     """
     counts = song_plays(log).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("c"))
-    total = counts.agg(F.sum("c").alias("p")).withColumn("_k", F.lit(1))
-    keep = counts.withColumn("_k", F.lit(1)).join(total, "_k").where(F.col("c") >= F.col("p") * F.lit(support))
+    total = counts.agg(F.sum("c")).scalar()
+    keep = counts.where(F.col("c") >= total * F.lit(support))
     return keep.select("song", "artist", F.col("c").cast("double").alias("est_plays"))
 
 

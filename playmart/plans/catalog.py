@@ -51,14 +51,13 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
         F.count(F.when(c("artist_latitude").isNull() | c("artist_longitude").isNull(), 1)).alias("no_coordinates"),
         F.count(F.when(c("artist_location").isNull() | (c("artist_location") == ""), 1)).alias("no_location"),
     )
-    distinct_rows = catalog.select(*_record_columns(catalog)).distinct().agg(F.count(F.lit(1)).alias("d"))
+    distinct_rows = catalog.select(*_record_columns(catalog)).distinct().agg(F.count(F.lit(1))).scalar()
     versions = catalog.where(c("song_id").isNotNull()).select("song_id", "title", "artist_id", "year",
                                                               "duration").distinct()
     conflicts = versions.groupBy("song_id").agg(F.count(F.lit(1)).alias("v")).where(c("v") > 1).agg(
-        F.count(F.lit(1)).alias("conflicting_song_ids"))
-    # Three one-row aggregates, put side by side with an equi-join on a constant key.
-    one = totals.withColumn("_k", F.lit(1)).join(distinct_rows.withColumn("_k", F.lit(1)), "_k").join(
-        conflicts.withColumn("_k", F.lit(1)), "_k")
+        F.count(F.lit(1))).scalar()
+    # The two other counts enter as scalar subqueries, each computed once.
+    one = totals.withColumn("d", distinct_rows).withColumn("conflicting_song_ids", conflicts)
     measures = ["records", "no_song_id", "no_artist_id", "no_title", "year_unknown", "no_coordinates",
                 "no_location", "repeated_records", "conflicting_song_ids"]
     one = one.withColumn("repeated_records", c("records") - c("d"))

@@ -71,10 +71,6 @@ def artist_transitions(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFram
         F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def _one(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_rounds: int = 400, check_every: int = 2) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns (node, rank) summing to 1.
@@ -96,14 +92,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         flow = ranks.join(norm, ranks.node == norm.src).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         dangling = ranks.join(has_out, "node", "left").where(F.col("_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dm"))
+            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         new = (
-            _one(ranks.select("node", F.col("rank").alias("_old")))
-            .join(_one(dangling), "_k")
+            ranks.select("node", F.col("rank").alias("_old"))
             .join(flow, F.col("node") == F.col("dst"), "left")
             .select("node", "_old",
                     (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                     + F.col("_dm") / F.lit(n_nodes))).alias("rank"))
+                                                     + dangling / F.lit(n_nodes))).alias("rank"))
         )
         if i % check_every == 0 or i == max_rounds:
             new = new.checkpoint()
@@ -113,8 +108,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 break
         else:
             ranks = new.select("node", "rank")
-    total = ranks.agg(F.sum("rank").alias("_t"))
-    return _one(ranks).join(_one(total), "_k").select("node", (F.col("rank") / F.col("_t")).alias("rank"))
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
 def artist_pagerank(log: DataFrame) -> DataFrame:
