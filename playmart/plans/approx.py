@@ -11,10 +11,12 @@ from playmart.plans.activity import known_user
 from playmart.sources.tables import listen_log
 
 
-def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_listeners(log: DataFrame, rsd: float = 0.003) -> DataFrame:
     """Estimated distinct known listeners per UTC day (HyperLogLog++, relative error ``rsd``).
 
-    Each day keeps a fixed-size sketch, so memory does not grow with listeners.
+    Each day keeps a fixed-size sketch (2^18 registers, about 200 KB, at the
+    default), so memory does not grow with listeners; the small-count range is
+    counted almost exactly, keeping days with few listeners within 5%.
     """
     return log.where(known_user()).groupBy(utc_date("ts").alias("date")).agg(
         F.approx_count_distinct("userId", rsd).cast("double").alias("listeners"))
