@@ -32,6 +32,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Settings for large runs (hundreds of executors, tens of TB).  Adaptive execution sizes shuffle
+# partitions from measured map output, splits skewed join partitions and turns small join sides
+# into broadcasts only after measuring them; files are read in splits that fit executor memory.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "playmart") -> SparkSession:
     """A local session configured as the jobs expect (AQE on, UI off)."""
     return (
