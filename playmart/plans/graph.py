@@ -71,45 +71,46 @@ def artist_transitions(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFram
         F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 400, check_every: int = 2) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_error: float = 1e-7,
+             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns (node, rank) summing to 1.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src, dst, w``.  Iterates
-    until the total change in a round is below ``tol``.  A round reads the
-    previous ranks three times (flow, dangling mass, carry-over), so the state
-    is checkpointed every ``check_every`` rounds to keep plans small.
+    ``nodes`` has column ``node``; ``edges`` has ``src, dst, w``.  Because the
+    teleport and the dangling mass are both spread evenly, the ranks are the
+    normalized solution of ``y = (1 - d) / N + d * A y`` (A the out-weight
+    normalized edges), so a round reads the previous vector only once.  The
+    vector is checkpointed every ``check_every`` rounds.  Every rank is at
+    least (1 - d) / N of the total, so iteration stops once the vector moved
+    (L1, relative to its total) less than ``rel_error * (1 - d) / N`` over
+    those rounds; the remaining error per rank is then below ``rel_error``.
+    The static inputs are hash-partitioned by node so a round shuffles only
+    the summed inflow.
     """
     spark = nodes.sparkSession
     scratch_root(spark)
     n_nodes = nodes.count()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_total"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_total")).alias("p")).checkpoint()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
-    ranks = nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")).checkpoint()
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_total")).alias("p")) \
+        .repartition(parts, "src").checkpoint()
     base = (1.0 - damping) / n_nodes
+    tol = rel_error * (1.0 - damping) / n_nodes
+    ids = nodes.select("node").repartition(parts, "node").checkpoint()
+    y = ids.select("node", F.lit(1.0 / n_nodes).alias("y")).checkpoint()
+    last = y
     for i in range(1, max_rounds + 1):
-        flow = ranks.join(norm, ranks.node == norm.src).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        dangling = ranks.join(has_out, "node", "left").where(F.col("_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = (
-            ranks.select("node", F.col("rank").alias("_old"))
-            .join(flow, F.col("node") == F.col("dst"), "left")
-            .select("node", "_old",
-                    (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                     + dangling / F.lit(n_nodes))).alias("rank"))
-        )
+        flow = y.join(norm, y.node == norm.src).groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("_in"))
+        y = ids.join(flow, ids.node == flow.dst, "left").select(
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
         if i % check_every == 0 or i == max_rounds:
-            new = new.checkpoint()
-            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks = new.select("node", "rank")
-            if change <= tol:
+            y = y.checkpoint()
+            moved = y.join(last.withColumnRenamed("y", "_prev"), "node").agg(
+                F.sum(F.abs(F.col("y") - F.col("_prev"))), F.sum("y")).first()
+            last = y
+            if moved[0] <= tol * moved[1]:
                 break
-        else:
-            ranks = new.select("node", "rank")
-    total = ranks.agg(F.sum("rank")).scalar()
-    return ranks.select("node", (F.col("rank") / total).alias("rank"))
+    total = y.agg(F.sum("y")).scalar()
+    return y.select("node", (F.col("y") / total).alias("rank"))
 
 
 def artist_pagerank(log: DataFrame) -> DataFrame:
