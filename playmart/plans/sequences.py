@@ -65,6 +65,29 @@ def song_transition_counts(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> Data
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def session_gap_histogram(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Gaps between a logged-in listener's consecutive events, in power-of-two second buckets.
+
+    Bucket b holds gaps g (whole seconds, truncated) with 2^(b-1) <= g < 2^b
+    (bucket 0 holds g = 0).  It shows where activity pauses cluster, to choose
+    the inactivity threshold of gap sessions.
+    """
+    rows = log.where(known_user()).select("userId", "ts")
+    bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
+    d = neighbor_row(rows, ["userId"], ["ts"], bucket, F.struct("ts"), "_prev")
+    secs = F.floor((F.col("ts") - F.col("_prev.ts")) / 1000)
+    b = F.when(secs == 0, F.lit(0)).otherwise(F.length(F.bin(secs.cast("long")))).cast("int")  # exact bit length
+    gaps = d.where(F.col("_prev").isNotNull()).groupBy(b.alias("gap_bucket")).agg(F.count(F.lit(1)).alias("gaps"))
+    low = F.when(F.col("gap_bucket") == 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.col("gap_bucket") - 1))
+    return gaps.select("gap_bucket", low.cast("long").alias("from_seconds"),
+                       F.pow(F.lit(2), F.col("gap_bucket")).cast("long").alias("to_seconds"), "gaps")
+
+
+def session_gap_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap histogram over ``listen_log`` in ``folder``."""
+    return session_gap_histogram(listen_log(spark, folder))
+
+
 def sessionize_by_inactivity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Gap sessions over ``listen_log`` in ``folder``."""
     return sessionize_by_inactivity(listen_log(spark, folder))
@@ -87,6 +110,16 @@ def song_transition_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) over listen_log ---------------------------------------------------
 
+SESSION_GAP_HISTOGRAM_SQL = """
+WITH g AS (SELECT (ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts)) // 1000 AS secs
+           FROM listen_log WHERE userId IS NOT NULL AND userId <> ''),
+b AS (SELECT CAST(CASE WHEN secs = 0 THEN 0 ELSE length(bin(secs)) END AS INTEGER) AS gap_bucket
+      FROM g WHERE secs IS NOT NULL)
+SELECT gap_bucket, CAST(CASE WHEN gap_bucket = 0 THEN 0 ELSE pow(2, gap_bucket - 1) END AS BIGINT) AS from_seconds,
+       CAST(pow(2, gap_bucket) AS BIGINT) AS to_seconds, count(*) AS gaps
+FROM b GROUP BY 1
+"""
+
 SESSIONIZE_BY_INACTIVITY_SQL = """
 WITH r AS (SELECT userId, ts FROM listen_log WHERE userId IS NOT NULL AND userId <> ''),
 g AS (SELECT userId, ts, CASE WHEN lag(ts) OVER (PARTITION BY userId ORDER BY ts) IS NULL

@@ -38,6 +38,7 @@ CASES = [
     ("sequences", "user_level_history_job", "USER_LEVEL_HISTORY_SQL", False),
     ("sequences", "page_transition_counts_job", "PAGE_TRANSITION_COUNTS_SQL", False),
     ("sequences", "song_transition_counts_job", "SONG_TRANSITION_COUNTS_SQL", False),
+    ("sequences", "session_gap_histogram_job", "SESSION_GAP_HISTOGRAM_SQL", False),
     ("catalog", "artist_name_variants_job", "ARTIST_NAME_VARIANTS_SQL", False),
     ("catalog", "duplicate_catalog_records_job", "DUPLICATE_CATALOG_RECORDS_SQL", False),
     ("catalog", "catalog_quality_report_job", "CATALOG_QUALITY_REPORT_SQL", False),
