@@ -275,13 +275,15 @@ def persist_parse(df: DataFrame) -> DataFrame:
 
 
 def _kept_staging(spark: SparkSession, folder: str, wh: Warehouse) -> None:
-    from playmart.sources.tables import listen_log, song_catalog
+    """Register the given log and catalog as the kept staging tables, without copying them.
 
-    wh.create(STAGING_EVENTS)
-    wh.create(STAGING_SONGS)
-    log = listen_log(spark, folder).withColumn("event_key", F.monotonically_increasing_id())
-    wh.append(STAGING_EVENTS, log)
-    wh.append(STAGING_SONGS, song_catalog(spark, folder))
+    They are external tables over the source files with the staging columns
+    (``log_file`` / ``song_file`` are not among them and ``event_key`` reads as
+    null); dropping them later removes only the table entries, never the files.
+    """
+    for spec, name in ((STAGING_EVENTS, "listen_log"), (STAGING_SONGS, "song_catalog")):
+        path = f"{folder.rstrip('/')}/{name}.parquet"
+        wh.spark.sql(f"CREATE TABLE {wh.qualified(spec.name)} ({spec.ddl()}) USING parquet LOCATION '{path}'")
 
 
 def reset_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,10 +305,9 @@ def run_etl_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_star_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the five star tables twice from kept staging tables; row counts after the rebuild."""
+    """Rebuild the five star tables from kept staging tables; row counts after the rebuild."""
     wh = Warehouse.fresh(spark, "rebuild")
     _kept_staging(spark, folder, wh)
-    rebuild_star(wh)
     return rebuild_star(wh)
 
 
