@@ -278,7 +278,7 @@ paid_conversions_job = _job(paid_conversions)
 peak_concurrent_sessions_job = _job(peak_concurrent_sessions)
 
 
-# --- reference SQL (DuckDB) over listen_log ---------------------------------------------------
+# --- equivalent SQL (DuckDB) over listen_log ---------------------------------------------------
 
 _DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
 _KNOWN = "userId IS NOT NULL AND userId <> ''"

@@ -177,7 +177,7 @@ def play_length_vs_duration_job(spark: SparkSession, folder: str) -> DataFrame:
     return play_length_vs_duration(listen_log(spark, folder), song_catalog(spark, folder))
 
 
-# --- reference SQL (DuckDB) over the source tables ----------------------------------------------
+# --- equivalent SQL (DuckDB) over the source tables ----------------------------------------------
 
 ARTIST_NAME_VARIANTS_SQL = """
 SELECT artist_id, count(DISTINCT artist_name) AS name_count, count(DISTINCT artist_location) AS location_count,

@@ -108,7 +108,7 @@ def song_transition_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return song_transition_counts(listen_log(spark, folder))
 
 
-# --- reference SQL (DuckDB) over listen_log ---------------------------------------------------
+# --- equivalent SQL (DuckDB) over listen_log ---------------------------------------------------
 
 SESSION_GAP_HISTOGRAM_SQL = """
 WITH g AS (SELECT (ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts)) // 1000 AS secs

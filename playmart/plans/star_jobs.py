@@ -156,7 +156,7 @@ def enforce_or_fail(df: DataFrame, table: str) -> DataFrame:
     return enforce_columns(df, spec)
 
 
-# --- reference SQL (DuckDB) over the source tables ----------------------------------------------
+# --- equivalent SQL (DuckDB) over the source tables ----------------------------------------------
 
 
 def _sql():

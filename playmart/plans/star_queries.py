@@ -209,7 +209,7 @@ def plays_by_release_decade_job(spark: SparkSession, folder: str) -> DataFrame:
     return plays_by_release_decade(fact, dim_songs(cat))
 
 
-# --- reference SQL (DuckDB) over the source tables ----------------------------------------------
+# --- equivalent SQL (DuckDB) over the source tables ----------------------------------------------
 
 STAR_SQL = """
 WITH plays AS (SELECT * FROM listen_log WHERE page = 'NextSong'),

@@ -389,7 +389,7 @@ def deduplicate_staging_events_job(spark: SparkSession, folder: str) -> DataFram
     return deduplicate_table(wh, "staging_events_with_file")
 
 
-# --- reference SQL (DuckDB) over the source tables ----------------------------------------------
+# --- equivalent SQL (DuckDB) over the source tables ----------------------------------------------
 
 RESET_WAREHOUSE_SQL = """
 SELECT * FROM (VALUES ('staging_events', 0::BIGINT), ('staging_songs', 0::BIGINT), ('songplays', 0::BIGINT),

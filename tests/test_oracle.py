@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run by DuckDB over the same Parquet tables."""
+"""Each query against its equivalent SQL run by DuckDB over the same Parquet tables."""
 
 import importlib
 import math
@@ -8,7 +8,7 @@ import pytest
 
 SOURCES = ["listen_log", "song_catalog"]
 
-# (module, job, reference SQL constant, rows compared in order)
+# (module, job, equivalent SQL constant, rows compared in order)
 CASES = [
     ("star_queries", "top_songs_job", "TOP_SONGS_SQL", True),
     ("star_queries", "top_users_job", "TOP_USERS_SQL", True),
@@ -71,7 +71,7 @@ def _key(row):
 
 
 @pytest.mark.parametrize("module,job,sql,ordered", CASES, ids=[c[1] for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, module, job, sql, ordered):
+def test_query_matches_equivalent_sql(spark, data_dir, module, job, sql, ordered):
     folder = f"{data_dir}/sf0.01"
     mod = importlib.import_module(f"playmart.plans.{module}")
     got = [tuple(_norm(x) for x in r) for r in getattr(mod, job)(spark, folder).collect()]
