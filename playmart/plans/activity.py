@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import agent_family, state_of
-from playmart.functions.time import file_date, ms_to_timestamp, utc_date, weekday_sunday0
+from playmart.functions.time import file_date, monday_of, ms_to_timestamp, utc_date, weekday_sunday0
 from playmart.operators.star import NEXT_SONG, song_plays
 from playmart.sources.tables import listen_log
 
@@ -193,8 +193,6 @@ def monthly_artist_rank(log: DataFrame, k: int = 10) -> DataFrame:
 
 def retention_by_registration_week(log: DataFrame) -> DataFrame:
     """Active cohort members per (registration week, activity week), weeks starting Monday (UTC)."""
-    from playmart.functions.time import monday_of
-
     rows = log.where(known_user())
     cohorts = rows.where(F.col("registration").isNotNull()).groupBy("userId").agg(
         F.min("registration").alias("_r"))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.partitioning import spread
-from playmart.plans.warehouse import REJECTED_FILES, REJECTED_LINES, Warehouse, persist_parse
+from playmart.plans.warehouse import (
+    REJECTED_FILES, REJECTED_LINES, Warehouse, persist_parse, stage_events, stage_songs,
+)
 from playmart.session import new_folder
 from playmart.sources.events import parse_log_lines, read_path_map, split_parsed_lines
 from playmart.sources.songs import parse_song_files, split_parsed_files
@@ -109,8 +111,6 @@ def compact_song_files(files: DataFrame, path: str, rows_per_file: int = 1_000_0
 
 
 def _staged_events(spark: SparkSession, folder: str) -> Warehouse:
-    from playmart.plans.warehouse import stage_events
-
     wh = Warehouse.fresh(spark, "staging")
     _, parsed = stage_events(wh, listen_log_lines(spark, folder), read_path_map(log_json_paths(spark, folder)))
     parsed.unpersist()
@@ -118,8 +118,6 @@ def _staged_events(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _staged_songs(spark: SparkSession, folder: str) -> Warehouse:
-    from playmart.plans.warehouse import stage_songs
-
     wh = Warehouse.fresh(spark, "staging")
     _, parsed = stage_songs(wh, song_file_texts(spark, folder))
     parsed.unpersist()

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import whole_int
 from playmart.operators.keys import assign_ids
-from playmart.operators.quality import audit_primary_key, constraint_report, enforce_columns
+from playmart.functions.time import ms_to_second
+from playmart.operators.quality import audit_primary_key, constraint_report
 from playmart.operators.star import (
     dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, songplay_rows,
     song_plays,
 )
+from playmart.plans.star_queries import STAR_SQL
 from playmart.plans.warehouse import Warehouse
 from playmart.specs import ARTISTS, RELATIONSHIPS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.tables import listen_log, song_catalog
@@ -85,8 +87,6 @@ def enforce_columns_job(spark: SparkSession, folder: str) -> DataFrame:
         cat.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"), "song_id", "artist_id"),
         (F.col("song") == F.col("_t")) & (F.col("artist") == F.col("_a")),
     )
-    from playmart.functions.time import ms_to_second
-
     fact = fact.select(
         ms_to_second("ts").alias("sp_start_time"), F.col("_uid").alias("sp_user_id"),
         F.col("level").alias("sp_level"), F.col("song_id").alias("sp_song_id"),
@@ -150,25 +150,12 @@ def audit_foreign_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def enforce_or_fail(df: DataFrame, table: str) -> DataFrame:
-    """The rows of a star table, failing on the first constraint violation."""
-    spec = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}[table]
-    return enforce_columns(df, spec)
-
-
 # --- equivalent SQL (DuckDB) over the source tables ----------------------------------------------
 
-
-def _sql():
-    from playmart.plans.star_queries import STAR_SQL
-
-    return STAR_SQL
-
-
-DIM_USERS_SQL = _sql() + "SELECT * FROM users"
-DIM_SONGS_SQL = _sql() + "SELECT * FROM songs"
-DIM_ARTISTS_SQL = _sql() + "SELECT * FROM artists"
-DIM_TIME_SQL = _sql() + """
+DIM_USERS_SQL = STAR_SQL + "SELECT * FROM users"
+DIM_SONGS_SQL = STAR_SQL + "SELECT * FROM songs"
+DIM_ARTISTS_SQL = STAR_SQL + "SELECT * FROM artists"
+DIM_TIME_SQL = STAR_SQL + """
 SELECT DISTINCT sp_start_time AS t_start_time, CAST(hour(sp_start_time) AS SMALLINT) AS t_hour,
        CAST(day(sp_start_time) AS SMALLINT) AS t_day, CAST(weekofyear(sp_start_time) AS SMALLINT) AS t_week,
        CAST(month(sp_start_time) AS SMALLINT) AS t_month, CAST(year(sp_start_time) AS SMALLINT) AS t_year,
@@ -176,7 +163,7 @@ SELECT DISTINCT sp_start_time AS t_start_time, CAST(hour(sp_start_time) AS SMALL
 FROM songplays
 """
 
-ENFORCE_COLUMNS_SQL = _sql() + """,
+ENFORCE_COLUMNS_SQL = STAR_SQL + """,
 t AS (SELECT DISTINCT sp_start_time FROM songplays)
 SELECT 'songplays' AS table_name, c AS column_name, r AS rule, v AS violations FROM (
   SELECT 'sp_start_time' AS c, 'not_null' AS r, count(*) FILTER (WHERE sp_start_time IS NULL) AS v FROM songplays
@@ -217,7 +204,7 @@ SELECT 'time', c, 'not_null', 0 FROM (VALUES ('t_start_time'), ('t_hour'), ('t_d
   ('t_year'), ('t_weekday')) v(c)
 """
 
-AUDIT_PRIMARY_KEYS_SQL = _sql() + """
+AUDIT_PRIMARY_KEYS_SQL = STAR_SQL + """
 SELECT 'users' AS table_name, CAST(u_user_id AS VARCHAR) AS key_value, count(*) AS row_count
 FROM users WHERE u_user_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
 UNION ALL SELECT 'songs', s_song_id, count(*) FROM songs WHERE s_song_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
@@ -225,7 +212,7 @@ UNION ALL SELECT 'artists', a_artist_id, count(*) FROM artists WHERE a_artist_id
   HAVING count(*) > 1
 """
 
-AUDIT_FOREIGN_KEYS_SQL = _sql() + """
+AUDIT_FOREIGN_KEYS_SQL = STAR_SQL + """
 SELECT 'songplays.sp_start_time->time.t_start_time' AS relationship, 0::BIGINT AS orphan_rows
 UNION ALL SELECT 'songplays.sp_user_id->users.u_user_id', count(*) FROM songplays f
   WHERE f.sp_user_id IS NOT NULL AND f.sp_user_id NOT IN (SELECT u_user_id FROM users WHERE u_user_id IS NOT NULL)

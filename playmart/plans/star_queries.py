@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import full_name
 from playmart.functions.time import calendar_parts, date_label
-from playmart.operators.star import dim_artists, dim_songs, dim_users, songplay_counts
+from playmart.operators.layout import replicated
+from playmart.operators.star import (
+    dim_artists, dim_songs, dim_time, dim_users, matched_play_times, songplay_counts,
+)
 from playmart.sources.tables import listen_log, song_catalog
 
 
@@ -134,8 +137,6 @@ def plays_by_release_decade(fact: DataFrame, songs: DataFrame) -> DataFrame:
 def plays_by_level_and_hour(fact: DataFrame, users: DataFrame, time: DataFrame,
                             max_replicated_rows: int = 2_000_000) -> DataFrame:
     """Plays per listener level and hour of day over fact, users (replicated) and time (size decides)."""
-    from playmart.operators.layout import replicated
-
     f = _collapse(fact, ["sp_user_id", "sp_level", "sp_start_time"])
     u = replicated(users.select("u_user_id", "u_level"), "all", max_replicated_rows)
     t = replicated(time.select("t_start_time", "t_hour"), "auto")
@@ -196,8 +197,6 @@ def top_artists_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def layout_replicated_job(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per level and hour, joining the fact to a replicated users copy and a size-decided time dimension."""
-    from playmart.operators.star import dim_time, matched_play_times
-
     log, cat = _sources(spark, folder)
     fact = songplay_counts(log, cat, ["sp_user_id", "sp_level", "sp_start_time"])
     return plays_by_level_and_hour(fact, dim_users(log), dim_time(matched_play_times(log, cat)))

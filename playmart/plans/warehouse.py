@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 from playmart.operators.keys import assign_ids
 from playmart.operators.partitioning import spread
 from playmart.operators.quality import enforce_columns
-from playmart.operators.star import dim_artists, dim_songs, dim_time, dim_users, songplay_rows
+from playmart.operators.star import (
+    dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, songplay_rows,
+    star_tables,
+)
+from playmart.plans.star_queries import STAR_SQL
 from playmart.session import new_folder
 from playmart.specs import (
     ALL_TABLES, ARTISTS, BY_NAME, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME, USERS,
     TableSpec,
 )
-from playmart.sources.events import parse_log_lines, split_parsed_lines
+from playmart.sources.events import parse_log_lines, read_path_map, split_parsed_lines
 from playmart.sources.songs import parse_song_files, split_parsed_files
+from playmart.sources.tables import listen_log, listen_log_lines, log_json_paths, song_catalog, song_file_texts
 
 REJECTED_LINES = "rejected_log_lines"
 REJECTED_FILES = "rejected_song_files"
@@ -295,9 +300,6 @@ def reset_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole load from raw log lines and catalog files into an empty warehouse; row counts of all seven."""
-    from playmart.sources.events import read_path_map
-    from playmart.sources.tables import listen_log_lines, log_json_paths, song_file_texts
-
     wh = Warehouse.fresh(spark, "etl")
     wh.reset()
     path_map = read_path_map(log_json_paths(spark, folder))
@@ -313,9 +315,6 @@ def rebuild_star_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_star_layout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star tables bucketed by artist id and sorted; row counts as read back."""
-    from playmart.operators.star import star_tables
-    from playmart.sources.tables import listen_log, song_catalog
-
     wh = Warehouse.fresh(spark, "layout")
     tables = star_tables(listen_log(spark, folder), song_catalog(spark, folder))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -328,9 +327,6 @@ def table_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     The star counts come from pre-aggregated plays, so no fact rows are
     materialized to count them.
     """
-    from playmart.operators.star import matched_play_times, songplay_counts
-    from playmart.sources.tables import listen_log, song_catalog
-
     log, cat = listen_log(spark, folder), song_catalog(spark, folder)
 
     def count_of(name: str, df: DataFrame) -> DataFrame:
@@ -354,9 +350,6 @@ def table_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_preview_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Up to n arbitrary rows of each of the seven tables, each row as JSON text."""
-    from playmart.operators.star import star_tables
-    from playmart.sources.tables import listen_log, song_catalog
-
     log, cat = listen_log(spark, folder).drop("log_file"), song_catalog(spark, folder).drop("song_file")
     tables = {"staging_events": log, "staging_songs": cat, **star_tables(log, cat, with_ids=False)}
     parts = [df.limit(n).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row"))
@@ -369,9 +362,6 @@ def table_preview_job(spark: SparkSession, folder: str, n: int = 10) -> DataFram
 
 def export_songplays_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the fact by year and month twice into one folder; the second run replaces the first."""
-    from playmart.operators.star import fact_songplays
-    from playmart.sources.tables import listen_log, song_catalog
-
     fact = fact_songplays(listen_log(spark, folder), song_catalog(spark, folder))
     path = new_folder(spark, "export")
     export_songplays_by_month(fact, path)
@@ -380,8 +370,6 @@ def export_songplays_by_month_job(spark: SparkSession, folder: str) -> DataFrame
 
 def deduplicate_staging_events_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the log with its file names, then remove exact repeats twice; the rows left."""
-    from playmart.sources.tables import listen_log
-
     wh = Warehouse.fresh(spark, "dedup")
     listen_log(spark, folder).write.option("path", wh._new_location("staging_events_with_file")).saveAsTable(
         wh.qualified("staging_events_with_file"))
@@ -398,8 +386,6 @@ SELECT * FROM (VALUES ('staging_events', 0::BIGINT), ('staging_songs', 0::BIGINT
 
 
 def _star_counts_sql(with_staging: bool) -> str:
-    from playmart.plans.star_queries import STAR_SQL
-
     staging = """
 SELECT 'staging_events' AS table_name, count(*) AS row_count FROM listen_log UNION ALL
 SELECT 'staging_songs', count(*) FROM song_catalog UNION ALL""" if with_staging else ""
