@@ -75,10 +75,22 @@ def songplay_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return m.select(*cols)
 
 
-def fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The songplays fact with surrogate ids 0..n-1 (see :func:`assign_ids`)."""
+def fact_songplays(log: DataFrame, catalog: DataFrame, consecutive_ids: bool = False,
+                   first_id: int = 0) -> DataFrame:
+    """The songplays fact with its surrogate ids and its column constraints enforced.
+
+    By default ids are distinct non-negative numbers from
+    ``monotonically_increasing_id`` (plus ``first_id``), computed in the same
+    pass that writes the rows: a retried task rewrites its whole output, so ids
+    stay distinct without materializing the fact first.  With
+    ``consecutive_ids`` they are exactly ``first_id .. first_id + n - 1``
+    (see :func:`assign_ids`), at the cost of one checkpoint of the rows.
+    """
     rows = enforce_columns(songplay_rows(log, catalog), SONGPLAYS)
-    return assign_ids(rows, "sp_songplay_id").select(*SONGPLAYS.names)
+    if consecutive_ids:
+        return assign_ids(rows, "sp_songplay_id", start=first_id).select(*SONGPLAYS.names)
+    ids = F.monotonically_increasing_id() + F.lit(first_id)
+    return rows.withColumn("sp_songplay_id", ids).select(*SONGPLAYS.names)
 
 
 def songplay_counts(log: DataFrame, catalog: DataFrame, keys: list[str]) -> DataFrame:

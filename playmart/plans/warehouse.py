@@ -15,12 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import assign_ids
 from playmart.operators.partitioning import spread
 from playmart.operators.quality import enforce_columns
 from playmart.operators.star import (
-    dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, songplay_rows,
-    star_tables,
+    dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, star_tables,
 )
 from playmart.plans.star_queries import STAR_SQL
 from playmart.session import new_folder
@@ -132,21 +130,16 @@ def reset_warehouse(wh: Warehouse) -> DataFrame:
     return wh.reset()
 
 
-def build_star(staging_events: DataFrame, staging_songs: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables (songplays without ids, dims) defined over the staging tables."""
+def build_star(staging_events: DataFrame, staging_songs: DataFrame, first_id: int = 0) -> dict[str, DataFrame]:
+    """The songplays fact (ids from ``first_id`` on) and the users, songs and artists dimensions."""
     return {
-        "songplays": songplay_rows(staging_events, staging_songs),
+        "songplays": fact_songplays(staging_events, staging_songs, first_id=first_id),
         "users": dim_users(staging_events),
         "songs": dim_songs(staging_songs),
         "artists": dim_artists(staging_songs),
     }
 
 
-def _with_ids(wh: Warehouse, rows: DataFrame, start: int) -> DataFrame:
-    checked = enforce_columns(rows, SONGPLAYS)
-    return assign_ids(checked, "sp_songplay_id", start=start)
-
-
 def stage_events(wh: Warehouse, lines: DataFrame,
                  path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame]:
     """Validate and append log lines to staging_events; invalid lines go to the quarantine table.
@@ -189,14 +182,14 @@ def run_etl(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
     for spec in ALL_TABLES:
         wh.create(spec)
     events, songs, kept = load_staging(wh, lines, song_files, path_map)
-    star = build_star(events, songs)
-    start = wh.next_id(SONGPLAYS.name, "sp_songplay_id")
-    fact = _with_ids(wh, star["songplays"], start)
-    wh.append(SONGPLAYS, fact)
+    first = wh.next_id(SONGPLAYS.name, "sp_songplay_id")
+    star = build_star(events, songs, first_id=first)
+    wh.append(SONGPLAYS, star["songplays"])
     wh.append(USERS, star["users"])
     wh.append(SONGS, star["songs"])
     wh.append(ARTISTS, star["artists"])
-    wh.append(TIME, dim_time(fact))
+    this_run = wh.table(SONGPLAYS.name).where(F.col("sp_songplay_id") >= F.lit(first))
+    wh.append(TIME, dim_time(this_run))
     for df in kept:
         df.unpersist()
     return wh.counts([t.name for t in ALL_TABLES])
@@ -210,7 +203,7 @@ def rebuild_star(wh: Warehouse) -> DataFrame:
     """
     events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
     star = build_star(events, songs)
-    wh.replace(SONGPLAYS, _with_ids(wh, star["songplays"], 0))
+    wh.replace(SONGPLAYS, star["songplays"])
     wh.replace(USERS, star["users"])
     wh.replace(SONGS, star["songs"])
     wh.replace(ARTISTS, star["artists"])

@@ -21,10 +21,12 @@ def star(spark):
 
 
 def test_fact_pairs_plays_with_every_matching_record(star):
-    _, _, fact, *_ = star
+    ev, so, fact, *_ = star
     assert fact.count() == 6
-    ids = sorted(r[0] for r in fact.select("sp_songplay_id").collect())
-    assert ids == list(range(6))
+    ids = [r[0] for r in fact.select("sp_songplay_id").collect()]
+    assert len(set(ids)) == 6 and min(ids) >= 0
+    exact = sorted(r[0] for r in fact_songplays(ev, so, consecutive_ids=True).select("sp_songplay_id").collect())
+    assert exact == list(range(6))
 
 
 def test_users_keep_one_row_per_level(star):
