@@ -97,3 +97,32 @@ def test_bucketed_layout_joins_on_artist_id_without_exchange(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+# Inputs made up for the test; each must make one star table's write fail and leave it empty.
+REJECTED = [
+    ("songplays", [], ['{"page":"NextSong","firstName":"A","lastName":"B","level":"free","sessionId":1,'
+                       '"ts":1541375999999,"song":"Dawn","artist":"Ana"}']),
+    ("songplays", [], ['{"page":"NextSong","userId":"5","firstName":"A","lastName":"B","level":"free","sessionId":1,'
+                       '"ts":1541375999999,"song":"Lost","artist":"Di"}']),
+    ("songs", ['{"song_id":"S9","artist_name":"Eve","title":"Noon"}'], []),
+    ("users", [], ['{"page":"NextSong","userId":"5","firstName":"A","lastName":"B","level":"nine-byte","sessionId":1,'
+                   '"ts":1541375999999,"song":"Dawn","artist":"Ana"}']),
+]
+
+
+@pytest.mark.parametrize("table,extra_songs,events", REJECTED, ids=[f"{t}-{i}" for i, (t, _, _) in enumerate(REJECTED)])
+def test_constraint_violations_stop_the_write(spark, table, extra_songs, events):
+    from playmart.operators.star import dim_songs, dim_users, fact_songplays
+    from playmart.specs import SONGPLAYS, USERS
+    from tests.fixtures import CATALOG_LINES
+
+    wh = w.Warehouse.fresh(spark, "t_reject")
+    ev = staging_events(spark, events or ['{"page":"Home","level":"free","sessionId":1,"ts":1}'])
+    so = staging_songs(spark, CATALOG_LINES + extra_songs)
+    build = {"songplays": (SONGPLAYS, lambda: fact_songplays(ev, so)), "songs": (SONGS, lambda: dim_songs(so)),
+             "users": (USERS, lambda: dim_users(ev))}
+    spec, rows = build[table]
+    with pytest.raises(Exception):
+        wh.append(spec, rows())
+    assert wh.table(table).count() == 0
