@@ -242,6 +242,23 @@ def peak_concurrent_sessions(log: DataFrame) -> DataFrame:
         ms_to_timestamp("_h").alias("hour_start"), "open_sessions")
 
 
+def late_play_report(log: DataFrame, delay_ms: int = 4 * 86_400_000) -> DataFrame:
+    """Per daily file (files in name order): plays, and plays a stream would drop as later than ``delay_ms``.
+
+    A play is dropped when its ts is more than ``delay_ms`` below the largest
+    ts of all rows in earlier files.  The running maximum is taken over the
+    small per-file table (one row per daily file), then joined back.
+    """
+    per_file = log.groupBy("log_file").agg(F.max("ts").alias("_m"))
+    earlier = F.max("_m").over(Window.orderBy("log_file").rowsBetween(Window.unboundedPreceding, -1))
+    seen = per_file.select(F.col("log_file").alias("_f"), earlier.alias("_seen"))
+    plays = song_plays(log).select("log_file", "ts").join(seen, F.col("log_file") == F.col("_f"))
+    late = F.col("_seen").isNotNull() & (F.col("ts") < F.col("_seen") - F.lit(delay_ms))
+    return plays.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("plays"), F.count(F.when(late, 1)).alias("late_plays"),
+        F.max(F.when(late, F.col("_seen") - F.col("ts"))).alias("max_lateness_ms"))
+
+
 # --- jobs over the source tables -------------------------------------------------------------
 
 
@@ -274,6 +291,7 @@ monthly_artist_rank_job = _job(monthly_artist_rank)
 retention_by_registration_week_job = _job(retention_by_registration_week)
 paid_conversions_job = _job(paid_conversions)
 peak_concurrent_sessions_job = _job(peak_concurrent_sessions)
+late_play_report_job = _job(late_play_report)
 
 
 # --- equivalent SQL (DuckDB) over listen_log ---------------------------------------------------
@@ -437,3 +455,13 @@ WITH spans AS (SELECT userId, sessionId, min(ts) AS s, max(ts) AS e FROM listen_
 SELECT make_timestamp(h * 1000) AS hour_start, count(*) AS open_sessions
 FROM (SELECT unnest(range(s - s % 3600000, e - e % 3600000 + 1, 3600000)) AS h FROM spans) GROUP BY 1
 """
+
+LATE_PLAY_REPORT_SQL = """
+WITH f AS (SELECT log_file, max(ts) AS m FROM listen_log GROUP BY 1),
+w AS (SELECT log_file, max(m) OVER (ORDER BY log_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM f)
+SELECT l.log_file, count(*) AS plays,
+       count(*) FILTER (WHERE w.seen IS NOT NULL AND l.ts < w.seen - 345600000) AS late_plays,
+       max(CASE WHEN w.seen IS NOT NULL AND l.ts < w.seen - 345600000 THEN w.seen - l.ts END) AS max_lateness_ms
+FROM listen_log l JOIN w USING (log_file) WHERE l.page = 'NextSong' GROUP BY 1
+"""

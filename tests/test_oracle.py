@@ -53,7 +53,7 @@ CASES = [
         "plays_by_state", "top_songs_by_state", "user_agent_families", "user_listening_time", "session_summary",
         "sessions_crossing_midnight", "new_users_per_day", "late_log_records", "duplicate_log_records",
         "favorite_artist_per_user", "repeat_listens", "monthly_artist_rank", "retention_by_registration_week",
-        "paid_conversions", "peak_concurrent_sessions",
+        "paid_conversions", "peak_concurrent_sessions", "late_play_report",
     ]
 ]
 
