@@ -25,11 +25,15 @@ def _session_plays(log: DataFrame) -> DataFrame:
 def co_session_counts(items: DataFrame, item_cols: list[str], min_sessions: int) -> DataFrame:
     """For pairs of different items (a < b) played in the same sessions: the number of such sessions.
 
-    ``items`` holds one row per (session key, item).  Pairs are formed per
-    session by a join on the session key; adaptive execution splits a session
-    holding many items across tasks, and pair counts are combined map-side
-    before the shuffle.  Only pairs in at least ``min_sessions`` sessions are kept.
+    ``items`` holds one row per (session key, item).  An item in fewer than
+    ``min_sessions`` sessions cannot reach that count with any partner, so it
+    is dropped before pairing (exactly).  Pairs are then formed per session by
+    a join on the session key; adaptive execution splits a session holding
+    many items across tasks, and pair counts are combined map-side before the
+    shuffle.  Only pairs in at least ``min_sessions`` sessions are kept.
     """
+    frequent = items.groupBy(*item_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_sessions)
+    items = items.join(frequent.select(*item_cols), item_cols, "left_semi")
     a = items.select("_s", *[F.col(c).alias(f"a_{c}") for c in item_cols])
     b = items.select(F.col("_s").alias("_s2"), *[F.col(c).alias(f"b_{c}") for c in item_cols])
     a_key = F.struct(*[F.col(f"a_{c}") for c in item_cols])
