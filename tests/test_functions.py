@@ -63,6 +63,6 @@ def test_whole_int(spark):
 
 def test_loose_key(spark):
     # Made-up titles: decomposed accents, outer blanks, mixed case and a null.
-    rows = [("Café ",), ("  CAFÉ",), ("café",), (None,), ("\tÜber\n",)]
+    rows = [("Cafe\u0301 ",), ("  CAF\u00c9",), ("caf\u00e9",), (None,), ("\tU\u0308ber\n",)]
     got = [r.k for r in spark.createDataFrame(rows, "s string").select(loose_key(F.col("s")).alias("k")).collect()]
     assert got == ["caf\u00e9", "caf\u00e9", "caf\u00e9", None, "\u00fcber"]
