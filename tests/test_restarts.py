@@ -96,3 +96,38 @@ def test_incremental_load_resumes_after_a_stop(spark, data_dir):
     per_file = {r.log_file: (r.staged_rows, r.rejected_rows) for r in ledger.collect()}
     assert sum(s for s, _ in per_file.values()) == want.count()
     assert sum(r for _, r in per_file.values()) == rejected.count()
+
+
+def test_session_windows_survive_restarts(spark, log):
+    rows = [(r.log_file, r.userId, r.ts) for r in log.select("log_file", "userId", "ts").collect()]
+    by_file = defaultdict(list)
+    for f, u, ts in rows:
+        by_file[f].append((u, ts))
+    kept, seen = defaultdict(list), None
+    for f in sorted(by_file):
+        for u, ts in by_file[f]:
+            if (seen is None or ts >= seen - DELAY) and u not in (None, ""):
+                kept[u].append(ts)
+        top = max(ts for _, ts in by_file[f])
+        seen = top if seen is None else max(seen, top)
+    want = set()
+    for u, ts in kept.items():
+        ts.sort()
+        start, last, n = ts[0], ts[0], 0
+        for t in ts:
+            if t - last > 1_800_000:
+                want.add((u, start, last, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.add((u, start, last, n))
+    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    files = _files(log)
+    cut = len(files) // 2
+    _land(log, landing, files[:cut], 0)
+    jobs.stream_session_windows(spark, landing, work)
+    _land(log, landing, files[cut:], cut)
+    out = jobs.stream_session_windows(spark, landing, work)
+    epoch = dt.datetime(1970, 1, 1)
+    ms = lambda t: round((t - epoch).total_seconds() * 1000)
+    got = {(r.user_id, ms(r.session_start), ms(r.session_end), r.events) for r in out.collect()}
+    assert got == want
