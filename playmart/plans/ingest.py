@@ -20,8 +20,8 @@ from playmart.plans.warehouse import (
     REJECTED_FILES, REJECTED_LINES, Warehouse, persist_parse, stage_events, stage_songs,
 )
 from playmart.session import new_folder
-from playmart.sources.events import parse_log_lines, read_path_map, split_parsed_lines
-from playmart.sources.songs import parse_song_files, split_parsed_files
+from playmart.sources.events import parse_log_lines, read_log_folder, read_path_map, split_parsed_lines
+from playmart.sources.songs import parse_song_files, read_song_folder, split_parsed_files
 from playmart.sources.tables import listen_log_lines, log_json_paths, song_file_texts
 from playmart.specs import LOG_FIELDS, STAGING_EVENTS, STAGING_SONGS
 
@@ -124,6 +124,22 @@ def _staged_songs(spark: SparkSession, folder: str) -> Warehouse:
     return wh
 
 
+def stage_log_folder(spark: SparkSession, log_root: str, path_map: list[tuple[str, str]]) -> Warehouse:
+    """Read every daily file under a nested log folder and stage its lines into a new warehouse."""
+    wh = Warehouse.fresh(spark, "staging")
+    _, parsed = stage_events(wh, read_log_folder(spark, log_root), path_map)
+    parsed.unpersist()
+    return wh
+
+
+def stage_song_folder(spark: SparkSession, song_root: str) -> Warehouse:
+    """Read every catalog file under a nested catalog folder and stage it into a new warehouse."""
+    wh = Warehouse.fresh(spark, "staging")
+    _, parsed = stage_songs(wh, read_song_folder(spark, song_root))
+    parsed.unpersist()
+    return wh
+
+
 def load_staging_events_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage ``listen_log_lines`` by the JSON path map; the staged rows."""
     return _staged_events(spark, folder).table(STAGING_EVENTS.name)

@@ -196,7 +196,7 @@ def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
     it is split into lines, so this suits daily files, not unbounded ones.
     """
     files = (
-        spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+        spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_path"), "value")
     )
     base = root.rstrip("/").rsplit("/", 1)[0]

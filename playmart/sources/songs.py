@@ -44,7 +44,7 @@ def stage_song_files(files: DataFrame, keep_file: bool = False) -> tuple[DataFra
 
 def read_song_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog file under a nested folder as ``song_file, body``, one row per file."""
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     base = root.rstrip("/").rsplit("/", 1)[0].split(":", 1)[-1]
     path = F.col("_metadata.file_path")
     rel = F.regexp_replace(path, "^.*?" + base.replace(".", "\\.") + "/", "")

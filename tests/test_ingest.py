@@ -134,8 +134,26 @@ def test_nested_log_folder_round_trip(spark, data_dir):
             for _, line in sorted(rows):
                 fh.write(line + "\n")
     back = events.read_log_folder(spark, os.path.join(root, "log_data"))
-    got = sorted((r.log_file, r.line) for r in back.collect())
-    assert got == sorted((r.log_file, r.line) for r in lines.collect())
+    got = sorted((r.log_file, r.line_no, r.line) for r in back.collect())
+    want = []
+    for name, rows in by_file.items():
+        want += [(name, i + 1, line) for i, (_, line) in enumerate(sorted(rows))]
+    assert got == sorted(want)
+
+
+def test_nested_catalog_folder_round_trip(spark, data_dir):
+    from playmart.sources.tables import song_file_texts
+
+    files = song_file_texts(spark, f"{data_dir}/sf0.01")
+    root = tempfile.mkdtemp(prefix="songs-")
+    rows = [(r.song_file, r.body) for r in files.collect()]
+    for name, body in rows:
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(body)
+    back = songs.read_song_folder(spark, os.path.join(root, "song_data"))
+    assert sorted((r.song_file, r.body) for r in back.collect()) == sorted(rows)
 
 
 def test_path_map_keys():
