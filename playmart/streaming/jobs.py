@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.time import MS_PER_HOUR, ms_to_timestamp
-from playmart.operators.keys import assign_ids
 from playmart.operators.merge import USER_COLUMNS, merge_users, user_candidates
 from playmart.operators.quality import enforce_columns
 from playmart.operators.sequence import gap_sessions
@@ -135,15 +134,22 @@ def stream_session_windows(spark: SparkSession, landing: str, work: str, gap_ms:
 
 
 def stream_songplays_append(spark: SparkSession, landing: str, catalog: DataFrame, work: str) -> DataFrame:
-    """Append fact rows for each landed file's plays, matched against a fixed catalog; ids stay consecutive."""
+    """Append fact rows for each landed file's plays, matched against a fixed catalog.
+
+    Ids are numbered in the writing pass from the next free id recorded by the
+    previous batch, so they are distinct across batches; a replayed batch
+    rewrites its own rows and id range.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = enforce_columns(songplay_rows(batch, catalog), SONGPLAYS)
-        counts = read_output(spark, work, "fact_counts", "rows long")
-        start = before(counts, batch_id).agg(F.sum("rows")).first()[0] or 0
-        fact = assign_ids(rows, "sp_songplay_id", start=start).select(*SONGPLAYS.names)
-        write_batch(fact, work, "songplays", batch_id)
-        write_batch(spark.createDataFrame([(fact.count(),)], "rows long"), work, "fact_counts", batch_id)
+        ranges = read_output(spark, work, "id_ranges", "next_id long")
+        start = before(ranges, batch_id).agg(F.max("next_id")).first()[0] or 0
+        fact = rows.withColumn("sp_songplay_id", F.monotonically_increasing_id() + F.lit(start))
+        write_batch(fact.select(*SONGPLAYS.names), work, "songplays", batch_id)
+        top = spark.read.parquet(f"{work}/songplays/batch_id={batch_id}").agg(F.max("sp_songplay_id")).first()[0]
+        following = start if top is None else top + 1
+        write_batch(spark.createDataFrame([(following,)], "next_id long"), work, "id_ranges", batch_id)
         record_progress(batch.select("ts"), work, batch_id)
 
     run_until_caught_up(landed_files(spark, landing, LOG_SCHEMA), handle, f"{work}/checkpoint")
