@@ -131,3 +131,23 @@ def test_session_windows_survive_restarts(spark, log):
     ms = lambda t: round((t - epoch).total_seconds() * 1000)
     got = {(r.user_id, ms(r.session_start), ms(r.session_end), r.events) for r in out.collect()}
     assert got == want
+
+
+def test_fact_stream_survives_restarts(spark, log, data_dir):
+    from playmart.operators.star import songplay_rows
+    from playmart.sources.tables import song_catalog
+
+    catalog = song_catalog(spark, f"{data_dir}/sf0.001")
+    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    files = _files(log)
+    cut = len(files) // 2
+    _land(log, landing, files[:cut], 0)
+    jobs.stream_songplays_append(spark, landing, catalog, work)
+    _land(log, landing, files[cut:], cut)
+    out = jobs.stream_songplays_append(spark, landing, catalog, work)
+    ids = [r[0] for r in out.select("sp_songplay_id").collect()]
+    assert len(ids) == len(set(ids)) and min(ids) >= 0
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    want = songplay_rows(log, catalog)
+    got = out.select(*want.columns)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
