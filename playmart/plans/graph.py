@@ -7,9 +7,12 @@ which cuts the growing lineage and survives lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.components import connected_components
 from playmart.operators.sequence import neighbor_row
 from playmart.operators.star import song_plays
 from playmart.plans.activity import known_user
@@ -76,7 +79,7 @@ def artist_transitions(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFram
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_error: float = 1e-7,
-             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns (node, rank) summing to 1.
 
     ``nodes`` has column ``node``; ``edges`` has ``src, dst, w``.  Because the
@@ -87,6 +90,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_erro
     least (1 - d) / N of the total, so iteration stops once the vector moved
     (L1, relative to its total) less than ``rel_error * (1 - d) / N`` over
     those rounds; the remaining error per rank is then below ``rel_error``.
+    Each round shrinks the movement by the damping factor at least; once rounding errors stop that, the
+    vector cannot get more exact and iteration ends too.
     The static inputs are hash-partitioned by node so a round shuffles only
     the summed inflow.
     """
@@ -101,18 +106,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_erro
     tol = rel_error * (1.0 - damping) / n_nodes
     ids = nodes.select("node").repartition(parts, "node").checkpoint()
     y = ids.select("node", F.lit(1.0 / n_nodes).alias("y")).checkpoint()
-    last = y
-    for i in range(1, max_rounds + 1):
+    last, moved_before = y, float("inf")
+    for i in count(1):
         flow = y.join(norm, y.node == norm.src).groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("_in"))
         y = ids.join(flow, ids.node == flow.dst, "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             y = y.checkpoint()
             moved = y.join(last.withColumnRenamed("y", "_prev"), "node").agg(
                 F.sum(F.abs(F.col("y") - F.col("_prev"))), F.sum("y")).first()
             last = y
-            if moved[0] <= tol * moved[1]:
+            if moved[0] <= tol * moved[1] or moved[0] >= moved_before:
                 break
+            moved_before = moved[0]
     total = y.agg(F.sum("y")).scalar()
     return y.select("node", (F.col("y") / total).alias("rank"))
 
@@ -123,29 +129,6 @@ def artist_pagerank(log: DataFrame) -> DataFrame:
     return pagerank(nodes, artist_transitions(log)).select(F.col("node").alias("artist"), "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         check_every: int = 3) -> DataFrame:
-    """Label every node with the smallest node of its connected component (undirected edges a, b)."""
-    scratch_root(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(1, max_rounds + 1):
-        offered = labels.join(both, labels.node == both.a).groupBy(F.col("b").alias("_n")).agg(
-            F.min("label").alias("_offer"))
-        new = labels.join(offered, F.col("node") == F.col("_n"), "left").select(
-            "node", F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"))
-        if i % check_every == 0:
-            new = new.checkpoint()
-            changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-            labels = new.select("node", "label")
-            if changed == 0:
-                break
-        else:
-            labels = new.select("node", "label")
-    return labels
-
-
 def artist_communities(log: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Connected communities of artists sharing at least ``min_sessions`` sessions; named by the smallest artist."""
     items = _session_plays(log).select(F.struct("userId", "sessionId").alias("_s"), "artist").distinct()
