@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import language, packing, simhash, toxicity
+from playmart.llm import language, packing, simhash, toxicity, vectors
 from playmart.sources.tables import read_table
 
 
@@ -56,3 +56,18 @@ def pack_sequences(spark: SparkSession, folder: str, tokenizers: str | None = No
     """All documents as pieces of 1024-token training sequences; ``tokenizers`` defaults to TOKENIZER_DIR."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary)
+
+
+def search_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, in steps of 1/256 per component."""
+    steps = F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double")))
+    table = read_table(spark, folder, "embeddings").where(vectors.usable(F.col("embedding")))
+    rows = vectors.with_vectors(table, "vec_id", steps)
+    found = vectors.largest_inner_products(rows.where(F.col("id") % 50 == 0), rows, 5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def search_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one by cosine, found through one-bit codes."""
+    rows = vectors.with_vectors(read_table(spark, folder, "embeddings"), "vec_id", F.col("embedding"))
+    return vectors.nearest_by_cosine(rows.where(F.col("id") % 50 == 0), vectors.one_bit_index(rows), 5)
