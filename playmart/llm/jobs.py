@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import language, packing, simhash, toxicity, vectors
+from playmart.llm import language, licenses, packing, simhash, toxicity, vectors
 from playmart.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def search_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one by cosine, found through one-bit codes."""
     rows = vectors.with_vectors(read_table(spark, folder, "embeddings"), "vec_id", F.col("embedding"))
     return vectors.nearest_by_cosine(rows.where(F.col("id") % 50 == 0), vectors.one_bit_index(rows), 5)
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license phrases and notices."""
+    return licenses.license_report(read_table(spark, folder, "documents"))
