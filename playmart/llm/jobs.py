@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import language, licenses, packing, simhash, toxicity, vectors
+from playmart.llm import language, licenses, packing, pages, simhash, toxicity, vectors
 from playmart.sources.tables import read_table
 
 
@@ -76,3 +76,8 @@ def search_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's license phrases and notices."""
     return licenses.license_report(read_table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    return pages.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
