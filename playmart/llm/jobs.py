@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import language, licenses, packing, pages, simhash, toxicity, vectors
+from playmart.llm import archives, language, licenses, packing, pages, simhash, toxicity, vectors
 from playmart.sources.tables import read_table
 
 
@@ -81,3 +81,10 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text and its length."""
     return pages.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC records and read back: each payload's size and digest, and what repeats what."""
+    found = archives.archive_and_read_back(read_table(spark, folder, "pages"))
+    return found.select("page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+                        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
