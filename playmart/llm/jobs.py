@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import archives, language, licenses, packing, pages, simhash, toxicity, vectors
+from playmart.llm import archives, language, licenses, packing, pages, sentencepiece, simhash, toxicity, vectors
 from playmart.sources.tables import read_table
 
 
@@ -18,9 +18,8 @@ def key_remainder(key: str, folds: int):
 
 def train_toxicity(documents: DataFrame, labels: DataFrame):
     """Weights from the labelled documents outside the held-out fold, the first of five."""
-    known = labels.select(F.col("doc_id").alias("_id"), "toxic")
-    learned = documents.where(key_remainder("doc_id", 5) != 0).select("doc_id", "text")
-    return toxicity.train(learned.join(known, F.col("doc_id") == F.col("_id")))
+    learned = key_remainder("doc_id", 5) != 0
+    return toxicity.train(documents.where(learned), labels.where(learned))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +87,16 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = archives.archive_and_read_back(read_table(spark, folder, "pages"))
     return found.select("page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
                         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece encoding as a count and a hash, and the checksum of the text decoded from it.
+
+    ``text_crc32`` equals the checksum of the document's own UTF-8 text.  Documents of several chunks have
+    one row for each (``chunk`` from 0).
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = sentencepiece.encode_documents(read_table(spark, folder, "documents"), model)
+    text = sentencepiece.decode_chunks(F.col("ids"), F.col("chunk"), model)
+    return found.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"),
+                        F.crc32(text.cast("binary")).alias("text_crc32"))

@@ -63,16 +63,19 @@ class Ftrl:
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           rows_per_label: int = 8000, settings: Ftrl = Ftrl()) -> pd.DataFrame:
-    """Fit on at most about ``rows_per_label`` rows of each label (1 toxic, 0 not); returns (bucket, weight).
+    """Fit on at most about ``rows_per_label`` documents of each label (1 toxic, 0 not); returns (bucket, weight).
 
-    Features are made in parallel.  One task then learns from the bounded sample, in an order
+    The sample is drawn from the labels alone; it is small by its bound, so it is sent to the documents
+    and no text is shuffled.  Features are made in parallel.  One task then learns from them, in an order
     fixed by a hash of the key, and hands the driver the weights that are not zero.  Rows without a
     label are left out, a null text counts as empty, and without any row there is no weight.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = labelled_sample(rows, "key", "label", rows_per_label)
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
+    chosen = labelled_sample(known, "key", "label", rows_per_label).withColumnRenamed("key", "_key")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = rows.join(F.broadcast(chosen), F.col("key") == F.col("_key"))
 
     @F.pandas_udf("array<int>")
     def buckets(texts: pd.Series) -> pd.Series:
