@@ -90,13 +90,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document's SentencePiece encoding as a count and a hash, and the checksum of the text decoded from it.
+    """Every document's SentencePiece encoding as a count and a hash, and whether it decodes to the same text.
 
-    ``text_crc32`` equals the checksum of the document's own UTF-8 text.  Documents of several chunks have
-    one row for each (``chunk`` from 0).
+    Documents of several chunks have one row for each (``chunk`` from 0).
     """
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = sentencepiece.encode_documents(read_table(spark, folder, "documents"), model)
-    text = sentencepiece.decode_chunks(F.col("ids"), F.col("chunk"), model)
-    return found.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"),
-                        F.crc32(text.cast("binary")).alias("text_crc32"))
+    return found.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "restored")

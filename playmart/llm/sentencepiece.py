@@ -15,6 +15,7 @@ CHUNK = 1 << 16
 AHEAD = 1024  # characters after a chunk that may decide where its last piece ends
 STATES = 17  # a boundary state is how far a piece reaches into the next chunk; no piece is longer
 CHUNKS = "array<struct<head: boolean, length: int, text: string>>"
+ENCODED = "struct<ids: array<int>, restored: boolean>"
 
 
 class Pieces:
@@ -34,6 +35,9 @@ class Pieces:
     def decode(self, ids: list[int], head: bool) -> str:
         return self.model.decode(ids) if head else self.model.decode(self.line + ids)[1:]
 
+    def restores(self, ids: np.ndarray, text: str, head: bool) -> bool:
+        return self.decode(ids.tolist(), head) == text
+
     def path(self, text: str, head: bool, entry: int, length: int) -> tuple[np.ndarray, int]:
         """The pieces from ``entry`` up to the first boundary at or after ``length``, and how far that is beyond it."""
         ids = self.encode(text[entry:], head)
@@ -63,22 +67,25 @@ def transfer(pieces: Pieces, head: bool, length: int, text: str) -> np.ndarray:
 
 
 def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", chunk: int = CHUNK) -> DataFrame:
-    """Encode whole documents with a BPE model file: (key, text_hash, chunk, ids), the ids being the library's own.
+    """Encode whole documents with a BPE model file: (key, text_hash, chunk, ids, restored).
+
+    The ids are those that the library gives for the undivided text; ``restored`` tells whether they decode to it.
 
     A document of more than ``chunk`` characters is cut.  For each way in which a piece may reach into a
     chunk, the chunk's encoding tells how the last piece reaches into the next one.  These transfer matrices
     are multiplied along the document, which fixes every chunk's first boundary, and each chunk is then
-    encoded by itself from there.  This gives the undivided document's ids because in BPE the pieces after
-    any boundary are the encoding of the text after it.  The model must not normalize texts.  A null
+    encoded by itself from there.  That is exact because in BPE the pieces after any boundary are the
+    encoding of the text after it.  The model must not normalize texts.  A null
     or empty text has one chunk without ids.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(text).alias("text_hash"))
 
-    @F.pandas_udf("array<int>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(ENCODED)
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(model)
         for texts in batches:
-            yield pd.Series([pieces.encode(t, True) for t in texts])
+            ids = [pieces.encode(t, True) for t in texts]
+            yield pd.DataFrame({"ids": ids, "restored": [pieces.restores(i, t, True) for i, t in zip(ids, texts)]})
 
     @F.pandas_udf(CHUNKS)
     def cut(texts: pd.Series) -> pd.Series:
@@ -96,13 +103,17 @@ def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str
         reached = [0, *(int(m[0].argmax()) for m in through)][:-1]
         return doc[["key", "text_hash", "chunk"]].assign(entry=np.array(reached, np.int32))
 
-    @F.pandas_udf("array<int>")
-    def follow(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf(ENCODED)
+    def follow(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(model)
-        for heads, lengths, texts, starts in batches:
-            yield pd.Series([pieces.path(t, h, e, n)[0] for h, n, t, e in zip(heads, lengths, texts, starts)])
+        for columns in batches:
+            found = []
+            for head, length, text, entry in zip(*columns):
+                ids, beyond = pieces.path(text, head, entry, length)
+                found.append((ids, pieces.restores(ids, text[entry:length + beyond], head)))
+            yield pd.DataFrame(found, columns=["ids", "restored"])
 
-    short = rows.where(F.length("text") <= chunk).select("key", "text_hash", F.lit(0).alias("chunk"), whole("text").alias("ids"))
+    short = rows.where(F.length("text") <= chunk).select("key", "text_hash", F.lit(0).alias("chunk"), whole("text").alias("found"))
     parts = rows.where(F.length("text") > chunk).distinct().select(
         "key", "text_hash", F.posexplode(cut("text")).alias("chunk", "part")).select("key", "text_hash", "chunk", "part.*").repartition(
         "key", "text_hash", "chunk")
@@ -111,8 +122,8 @@ def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str
         "key", "text_hash").applyInPandas(entries, f"key {kind}, text_hash long, chunk int, entry int")
     known = known.select(*[F.col(c).alias(f"_{c}") for c in known.columns])
     same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_text_hash")) & (F.col("chunk") == F.col("_chunk"))
-    long = parts.join(known, same).select("key", "text_hash", "chunk", follow("head", "length", "text", "_entry").alias("ids"))
-    return short.unionByName(long).withColumnRenamed("key", key)
+    long = parts.join(known, same).select("key", "text_hash", "chunk", follow("head", "length", "text", "_entry").alias("found"))
+    return short.unionByName(long).select(F.col("key").alias(key), "text_hash", "chunk", "found.*")
 
 
 def decode_chunks(ids: Column, chunk: Column, model: str) -> Column:
