@@ -25,7 +25,7 @@ def state_of(location: Column | str) -> Column:
     ``'Ab-Cd, NY-NJ-PA'`` gives the state group ``'NY-NJ-PA'``.
     """
     loc = _col(location)
-    return F.when(loc.contains(", "), F.regexp_extract(loc, r"^.*, (.*)$", 1))
+    return F.when(loc.contains(", "), F.substring_index(loc, ", ", -1))
 
 
 # Operating-system families in the order they are tested: (substrings, family).

@@ -20,5 +20,4 @@ def replicated(dim: DataFrame, style: str = "all", max_rows: int = DEFAULT_MAX_R
         return dim
     if style != "all":
         raise ValueError("style must be 'all' or 'auto'")
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    return F.broadcast(dim) if dim.count() <= max_rows else dim

@@ -1,8 +1,9 @@
-"""Partitioning helpers for CPU-heavy row work."""
+"""Partitioning helpers for CPU-heavy row work and for keys that hold a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -17,3 +18,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, deal_by: str, how: str = "inner", parts: int = 32) -> DataFrame:
+    """Join many rows with at most one row per key, each key's rows dealt to ``parts`` tasks by ``deal_by``.
+
+    The small side is copied for each part.  An aggregation by the key alone that follows combines the
+    rows in each part before they meet, so a key with a large share of all rows never fills one task.
+    """
+    copies = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(deal_by), F.lit(parts)))
+    return dealt.join(copies, [key, "_part"], how).drop("_part")

@@ -70,35 +70,3 @@ def text_of(c: Column, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
-
-
-def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null key appears in no parent row, as a one-row count."""
-    keys = parent.select(F.col(pk).alias("_pk")).distinct()
-    orphans = child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull()).join(
-        keys, F.col("_fk") == F.col("_pk"), "left_anti"
-    )
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
-
-
-def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan rows on the five relationships of the star diagram, 0 included."""
-    parts = []
-    for child, fk, parent, pk in RELATIONSHIPS:
-        label = f"{child}.{fk}->{parent}.{pk}"
-        parts.append(orphan_count(tables[child], fk, tables[parent], pk).select(
-            F.lit(label).alias("relationship"), F.col("orphan_rows").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def audit_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated declared key values over the five star tables."""
-    parts = [audit_primary_key(tables[name], name, BY_NAME[name].key[0])
-             for name in ("songplays", "users", "songs", "artists", "time")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

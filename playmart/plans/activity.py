@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import agent_family, state_of
 from playmart.functions.time import file_date, monday_of, ms_to_timestamp, utc_date, weekday_sunday0
+from playmart.operators.partitioning import join_per_key
 from playmart.operators.star import NEXT_SONG, song_plays
 from playmart.sources.tables import listen_log
 
@@ -209,15 +210,13 @@ def paid_conversions(log: DataFrame) -> DataFrame:
     rows = log.where(known_user()).select("userId", "level", "ts", "page")
     first_free = rows.where(F.col("level") == "free").groupBy("userId").agg(F.min("ts").alias("_ff"))
     converted = (
-        rows.where(F.col("level") == "paid")
-        .join(first_free, "userId")
+        join_per_key(rows.where(F.col("level") == "paid"), first_free, "userId", "ts")
         .where(F.col("ts") > F.col("_ff"))
         .groupBy("userId", "_ff")
         .agg(F.min("ts").alias("_cv"))
     )
     before = (
-        rows.where(_is_play())
-        .join(converted.select("userId", "_cv"), "userId")
+        join_per_key(rows.where(_is_play()), converted.select("userId", "_cv"), "userId", "ts")
         .groupBy("userId")
         .agg(F.count(F.when(F.col("ts") < F.col("_cv"), 1)).alias("plays_before"))
     )

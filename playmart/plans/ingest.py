@@ -1,15 +1,15 @@
 """Ingestion jobs: staging raw log lines and catalog files, quarantine, compaction, incremental loads.
 
-Incremental loads keep staged log rows in folders partitioned by their daily
-file and write them with dynamic partition overwrite: staging a file replaces
-exactly that file's rows.  A ledger of loaded files is appended only after the
-rows are committed, so a run stopped at any point can simply be run again: a
-file not yet in the ledger is staged again from scratch, never twice.
+Every incremental load or reload writes its rows into folders of its own and then adds an entry for each
+file to a ledger.  A file's rows are those of its latest entry.  So a reload replaces all earlier
+rows of its file, also if the new ones are fewer or none, and rows of a run that stopped before its
+ledger entry are never seen: the run can simply be repeated.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,65 +30,87 @@ QUARANTINE = "quarantine"
 LEDGER = "loaded_files"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+STAGED_SCHEMA = ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in STAGING_EVENTS.columns) + ", log_file string"
+REJECTED_SCHEMA = "log_file string, line_no int, reason string, line string"
+LEDGER_SCHEMA = "log_file string, staged_rows bigint, rejected_rows bigint, load_no int, load string"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by earlier loads, or an empty one if there was none yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each loaded file's latest ledger entry."""
+    entries = _read(spark, f"{root}/{LEDGER}", LEDGER_SCHEMA)
+    newest = F.max_by(F.struct("staged_rows", "rejected_rows", "load"), F.struct("load_no", "load"))
+    return entries.groupBy("log_file").agg(newest.alias("_e")).select("log_file", "_e.*")
+
 
+def _rows_of_latest(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    rows = _read(spark, f"{root}/{name}", f"{schema}, load string")
+    return rows.join(_latest(spark, root).select("log_file", "load"), ["log_file", "load"], "left_semi").drop("load")
 
-def _write_files(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_file")
-     .parquet(path))
 
+def stage_files(lines: DataFrame, path_map: list[tuple[str, str]] | None, root: str,
+                file: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stage the given files' lines in a new load; (ledger entries to add, kept parse to unpersist).
 
-def stage_files(lines: DataFrame, path_map: list[tuple[str, str]] | None,
-                root: str) -> tuple[DataFrame, DataFrame]:
-    """Stage the given files' lines, replacing earlier rows of those files; (per-file counts, parsed lines)."""
-    parsed = persist_parse(parse_log_lines(spread(lines), path_map))
+    ``file`` names a file that gets an entry even if it has no lines.
+    """
+    spark = lines.sparkSession
+    number = (_read(spark, f"{root}/{LEDGER}", LEDGER_SCHEMA).agg(F.max("load_no")).first()[0] or 0) + 1
+    load = f"load-{uuid.uuid4().hex[:12]}"
+    parsed = persist_parse(parse_log_lines(lines, path_map))
     staged, rejected = split_parsed_lines(parsed, keep_file=True)
-    _write_files(staged, f"{root}/{STAGED}")
-    _write_files(rejected, f"{root}/{QUARANTINE}")
-    counts = parsed.groupBy("log_file").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("staged_rows"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected_rows"))
-    return counts, parsed
+    staged.write.parquet(f"{root}/{STAGED}/load={load}")
+    rejected.write.parquet(f"{root}/{QUARANTINE}/load={load}")
+    counted = parsed.select("log_file", F.col("reason").isNull().cast("int").alias("_ok"), F.lit(1).alias("_n"))
+    if file is not None:
+        counted = counted.unionByName(spark.createDataFrame([(file, 0, 0)], "log_file string, _ok int, _n int"))
+    counts = counted.groupBy("log_file").agg(F.sum("_ok").alias("staged_rows"), F.sum(F.col("_n") - F.col("_ok")).alias("rejected_rows"))
+    return counts.withColumns({"load_no": F.lit(number), "load": F.lit(load)}), parsed
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger: one row per loaded file with its staged and rejected line counts."""
-    ledger = _read_or_none(spark, f"{root}/{LEDGER}")
-    if ledger is None:
-        return spark.createDataFrame([], "log_file string, staged_rows bigint, rejected_rows bigint")
-    return ledger.groupBy("log_file").agg(F.max("staged_rows").alias("staged_rows"),
-                                          F.max("rejected_rows").alias("rejected_rows"))
+    """One row per loaded file with the staged and rejected line counts of its latest load."""
+    return _latest(spark, root).drop("load")
 
 
 def incremental_log_load(lines: DataFrame, path_map: list[tuple[str, str]] | None, root: str) -> DataFrame:
     """Stage only files that are not in the ledger yet; return the ledger of all files loaded so far."""
     spark = lines.sparkSession
-    done = loaded_files(spark, root).select("log_file")
-    new = lines.join(done, "log_file", "left_anti")
-    counts, parsed = stage_files(new, path_map, root)
-    counts.write.mode("append").parquet(f"{root}/{LEDGER}")
+    new = spread(lines).join(loaded_files(spark, root).select("log_file"), "log_file", "left_anti")
+    entries, parsed = stage_files(new, path_map, root)
+    entries.write.mode("append").parquet(f"{root}/{LEDGER}")
     parsed.unpersist()
     return loaded_files(spark, root)
 
 
 def reload_log_day(lines: DataFrame, path_map: list[tuple[str, str]] | None, root: str, day: str) -> DataFrame:
-    """Replace the staged rows of one daily file with a fresh load of its lines; other files stay."""
+    """Replace the staged and rejected rows of one daily file with a fresh load of its lines; other files stay."""
     spark = lines.sparkSession
     y, m, _ = day.split("-")
     name = f"log_data/{y}/{m}/{day}-events.json"
-    counts, parsed = stage_files(lines.where(F.col("log_file") == name), path_map, root)
-    counts.write.mode("append").parquet(f"{root}/{LEDGER}")
+    entries, parsed = stage_files(lines.where(F.col("log_file") == name), path_map, root, name)
+    entries.write.mode("append").parquet(f"{root}/{LEDGER}")
     parsed.unpersist()
     return staged_rows(spark, root).where(F.col("log_file") == name)
 
 
 def staged_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Staged log rows with their file, as written by incremental loads and reloads."""
-    return spark.read.parquet(f"{root}/{STAGED}")
+    """Staged log rows with their file, each file as of its latest load."""
+    return _rows_of_latest(spark, root, STAGED, STAGED_SCHEMA)
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Lines set aside, with the reason, each file as of its latest load."""
+    return _rows_of_latest(spark, root, QUARANTINE, REJECTED_SCHEMA)
 
 
 def compact_song_files(files: DataFrame, path: str, rows_per_file: int = 1_000_000) -> tuple[DataFrame, DataFrame]:

@@ -122,6 +122,11 @@ class Warehouse:
         return 0 if top is None else int(top) + 1
 
 
+# Event keys of one load are below 2**48: a file date's day number and a 32-bit line number.
+LOAD_KEY_BITS = 48
+LOAD_KEYS = 1 << LOAD_KEY_BITS
+
+
 # --- pipelines -----------------------------------------------------------------------------------
 
 
@@ -144,11 +149,14 @@ def stage_events(wh: Warehouse, lines: DataFrame,
                  path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame]:
     """Validate and append log lines to staging_events; invalid lines go to the quarantine table.
 
+    Each load's event keys lie in a range of their own, so loading the same lines again gives new keys.
     Returns (this run's staged rows, the kept parse they come from); the parse
     is persisted so later steps do not parse again, and callers unpersist it.
     """
     parsed = persist_parse(parse_log_lines(spread(lines), path_map))
     staged, bad = split_parsed_lines(parsed)
+    load = wh.next_id(STAGING_EVENTS.name, "event_key") + LOAD_KEYS - 1 >> LOAD_KEY_BITS
+    staged = staged.withColumn("event_key", F.col("event_key") + F.lit(load << LOAD_KEY_BITS))
     wh.append(STAGING_EVENTS, staged)
     bad.write.mode("append").saveAsTable(wh.qualified(REJECTED_LINES))
     return staged, parsed
@@ -243,7 +251,7 @@ def export_songplays_by_month(fact: DataFrame, path: str) -> DataFrame:
     """
     spark = fact.sparkSession
     out = fact.withColumn("year", F.year("sp_start_time")).withColumn("month", F.month("sp_start_time"))
-    out.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(path)
     back = spark.read.parquet(path)
     return back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("play_count"))
@@ -354,11 +362,9 @@ def table_preview_job(spark: SparkSession, folder: str, n: int = 10) -> DataFram
 
 
 def export_songplays_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the fact by year and month twice into one folder; the second run replaces the first."""
+    """Export the fact by year and month; the plays of each month as written."""
     fact = fact_songplays(listen_log(spark, folder), song_catalog(spark, folder))
-    path = new_folder(spark, "export")
-    export_songplays_by_month(fact, path)
-    return export_songplays_by_month(fact, path)
+    return export_songplays_by_month(fact, new_folder(spark, "export"))
 
 
 def deduplicate_staging_events_job(spark: SparkSession, folder: str) -> DataFrame:

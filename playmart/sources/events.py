@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.time import file_date
-from playmart.specs import LOG_FIELDS, STAGING_EVENTS
+from playmart.specs import LOG_FIELDS
 
 NOT_JSON, UNKNOWN_KEY, WRONG_TYPE = "not_json", "unknown_key", "wrong_type"
 
@@ -99,18 +99,23 @@ def types_ok(v: Column, keys: list[tuple[str, T.DataType]]) -> Column:
 
     One ``schema_of_variant`` over the whole object names each top-level
     value's type; a single pattern then finds any key whose type its column
-    does not accept.  Integer columns are also checked for range.
+    does not accept.  The pattern also finds such keys inside nested values, so
+    a record with a hit is looked at key by key.  Whole and decimal numbers are
+    also checked for range.
     """
     groups: dict[str, list[str]] = {}
     for key, dtype in keys:
         groups.setdefault(_type_class(dtype), []).append(re.escape(key))
     wrong = "|".join(
         f"(?:(?:<|, )(?:{'|'.join(names)}): (?!(?:{ACCEPTED_TYPES[cls]})\\b))" for cls, names in groups.items())
-    ok = ~F.schema_of_variant(v).rlike(wrong)
+    each = F.lit(True)
     for key, dtype in keys:
-        if isinstance(dtype, T.IntegerType):
+        each = each & json_type_ok(v, key, dtype)
+    ok = F.when(F.schema_of_variant(v).rlike(wrong), each).otherwise(True)
+    for key, dtype in keys:
+        if isinstance(dtype, (T.IntegerType, T.DecimalType)):
             value = F.try_variant_get(v, _json_path(key), "variant")
-            fits = F.try_variant_get(v, _json_path(key), "int").isNotNull()
+            fits = F.try_variant_get(v, _json_path(key), dtype.simpleString()).isNotNull()
             ok = ok & (value.isNull() | F.is_variant_null(value) | fits)
     return ok
 
@@ -126,10 +131,12 @@ def one_object(text: Column) -> tuple[Column, Column]:
     """(parsed variant, is exactly one JSON object) for a text column.
 
     ``try_parse_json`` stops after the first value, so the text is also read
-    as the body of an array, which must then hold exactly one element.
+    as the body of an array, which must then hold exactly one element, and two
+    with another one after it: a bracket in the text would end the array early.
     """
     v = F.try_parse_json(text)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    single = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
     is_obj = v.isNotNull() & F.coalesce(single, F.lit(False)) & F.schema_of_variant(v).startswith("OBJECT")
     return v, F.coalesce(is_obj, F.lit(False))
 
@@ -192,19 +199,17 @@ def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every daily log file under a nested folder as ``log_file, line_no, line`` (lines numbered from 1).
 
     ``log_file`` is the path relative to the folder's parent, as in
-    ``log_data/2024/01/2024-01-05-events.json``.  A daily file is one row while
-    it is split into lines, so this suits daily files, not unbounded ones.
+    ``log_data/2024/01/2024-01-05-events.json``.  Files are read by lines, so a
+    large one is split over several tasks.  Lines are numbered within each
+    split; a small table of the splits' line counts gives the numbers before it.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_path"), "value")
-    )
     base = root.rstrip("/").rsplit("/", 1)[0]
-    rel = F.regexp_replace(F.col("_path"), "^.*?" + re.escape(base.split(":", 1)[-1]) + "/", "")
-    # A final newline ends the last line; it does not start an empty one.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select(rel.alias("log_file"), F.posexplode(F.split(body, "\n")).alias("_i", "line"))
-    return lines.select("log_file", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
-
-
-STAGING_EVENTS_COLUMNS = STAGING_EVENTS.names
+    rel = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(base.split(":", 1)[-1]) + "/", "")
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root).select(
+        rel.alias("log_file"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"))
+    splits = lines.groupBy("log_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("log_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return lines.join(splits, ["log_file", "_start"]).select(
+        "log_file", (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"), "line")

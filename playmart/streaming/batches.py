@@ -55,7 +55,9 @@ def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataF
     """All batches of an output, with their ``batch_id``; empty when nothing was written yet."""
     try:
         return spark.read.parquet(f"{root}/{name}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
