@@ -60,6 +60,12 @@ def test_event_keys_stay_distinct_over_two_loads(spark, data_dir):
     assert keys[0] == keys[1] > 0 and keys[2] >= 0
 
 
+def test_lines_are_staged_into_a_warehouse_without_tables(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    staged, rejected = ingest.load_staging_events_job(spark, folder), ingest.quarantine_bad_log_lines_job(spark, folder)
+    assert staged.count() > 0 and staged.count() + rejected.count() == listen_log_lines(spark, folder).count()
+
+
 def test_a_large_log_file_is_numbered_over_its_splits(spark):
     root = f"{tempfile.mkdtemp(prefix='log-')}/log_data"
     os.makedirs(f"{root}/2024/01")
