@@ -134,31 +134,27 @@ def compact_song_files(files: DataFrame, path: str, rows_per_file: int = 1_000_0
 
 def _staged_events(spark: SparkSession, folder: str) -> Warehouse:
     wh = Warehouse.fresh(spark, "staging")
-    _, parsed = stage_events(wh, listen_log_lines(spark, folder), read_path_map(log_json_paths(spark, folder)))
-    parsed.unpersist()
+    stage_events(wh, listen_log_lines(spark, folder), read_path_map(log_json_paths(spark, folder)))
     return wh
 
 
 def _staged_songs(spark: SparkSession, folder: str) -> Warehouse:
     wh = Warehouse.fresh(spark, "staging")
-    _, parsed = stage_songs(wh, song_file_texts(spark, folder))
-    parsed.unpersist()
+    stage_songs(wh, song_file_texts(spark, folder))
     return wh
 
 
 def stage_log_folder(spark: SparkSession, log_root: str, path_map: list[tuple[str, str]]) -> Warehouse:
     """Read every daily file under a nested log folder and stage its lines into a new warehouse."""
     wh = Warehouse.fresh(spark, "staging")
-    _, parsed = stage_events(wh, read_log_folder(spark, log_root), path_map)
-    parsed.unpersist()
+    stage_events(wh, read_log_folder(spark, log_root), path_map)
     return wh
 
 
 def stage_song_folder(spark: SparkSession, song_root: str) -> Warehouse:
     """Read every catalog file under a nested catalog folder and stage it into a new warehouse."""
     wh = Warehouse.fresh(spark, "staging")
-    _, parsed = stage_songs(wh, read_song_folder(spark, song_root))
-    parsed.unpersist()
+    stage_songs(wh, read_song_folder(spark, song_root))
     return wh
 
 

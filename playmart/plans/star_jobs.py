@@ -27,7 +27,7 @@ def fact_songplays_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the songplays fact, check its constraints, append it to a new warehouse and read it back."""
     log, cat = _sources(spark, folder)
     wh = Warehouse.fresh(spark, "fact")
-    wh.append(SONGPLAYS, fact_songplays(log, cat))
+    wh.append(SONGPLAYS, songplay_rows(log, cat))
     return wh.table(SONGPLAYS.name)
 
 

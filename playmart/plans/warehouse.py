@@ -4,24 +4,29 @@ Tables live in one Spark catalog database.  Every table is created from its
 spec in :mod:`playmart.specs` as an external Parquet table, so a validated
 replacement can be written to a new folder first and then switched to with
 ``ALTER TABLE ... SET LOCATION``: a failed check never leaves a half-replaced
-table.
+table.  Tables with a distribution key are bucketed by it, all into the same
+number of buckets, so they join on it without a shuffle; every file is sorted by
+its table's sort key.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.text import whole_int
 from playmart.operators.partitioning import spread
 from playmart.operators.quality import enforce_columns
 from playmart.operators.star import (
-    dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, star_tables,
+    dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, songplay_rows,
+    star_tables,
 )
 from playmart.plans.star_queries import STAR_SQL
-from playmart.session import new_folder
+from playmart.session import new_folder, scratch_root
 from playmart.specs import (
     ALL_TABLES, ARTISTS, BY_NAME, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME, USERS,
     TableSpec,
@@ -41,6 +46,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._written: set[str] = set()  # table folders that this object made, so that it may delete them
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     @classmethod
@@ -60,12 +66,35 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def _folder(self, name: str) -> str:
+        """Where a table's files are."""
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()[1]
+
+    def _discard(self, folder: str) -> None:
+        """Delete a table folder that is no longer in use, if this object made it."""
+        if folder in self._written:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(folder)
+
     def create(self, spec: TableSpec) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) USING parquet "
+        """Create an empty table with its columns, buckets and sort order, unless it exists."""
+        if self.exists(spec.name):
+            return
+        layout = ""
+        if spec.distkey:
+            buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+            layout = f"CLUSTERED BY ({spec.distkey}) SORTED BY ({', '.join(spec.sortkey)}) INTO {buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) USING parquet {layout} "
                        f"LOCATION '{self._new_location(spec.name)}'")
+        self._written.add(self._folder(spec.name))
 
     def drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        """Drop a table if it exists, with its files if this object wrote them."""
+        if self.exists(name):
+            folder = self._folder(name)
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            self._discard(folder)
 
     def reset(self) -> DataFrame:
         """Drop and recreate the seven tables; all exist and are empty afterwards."""
@@ -85,36 +114,66 @@ class Warehouse:
         return out
 
     def prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Columns aligned to the spec by name, cast to its types, with its constraints enforced."""
-        aligned = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-        return enforce_columns(aligned, spec)
+        """Columns aligned to the spec by name, cast to its types, with its constraints enforced and its layout.
+
+        Rows go to the tasks of their buckets; with adaptive execution a bucket with very many rows is split
+        over several tasks.  A generated column that the rows lack is null here.
+        """
+        given = {c.name: F.col(c.name) if c.name in df.columns or c.name not in spec.generated else F.lit(None)
+                 for c in spec.columns}
+        rows = enforce_columns(df.select(*[given[c.name].cast(c.dtype).alias(c.name) for c in spec.columns]), spec)
+        if spec.distkey:
+            return rows.hint("rebalance", spec.distkey)
+        return rows.sortWithinPartitions(*spec.sortkey)
 
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
-        """Append rows; a row breaking a constraint fails the write before anything commits."""
+    def append(self, spec: TableSpec, df: DataFrame, table: str | None = None) -> None:
+        """Append rows; a row breaking a constraint fails the write before anything commits.
+
+        A generated column that the rows lack gets distinct ids after all stored ones, in the task that
+        writes the rows: a repeated task replaces its whole output, so no id comes twice.
+        """
         self.create(spec)
-        self.prepare(spec, df).write.insertInto(self.qualified(spec.name))
+        rows = self.prepare(spec, df)
+        for column in set(spec.generated) - set(df.columns):
+            rows = rows.withColumn(column, F.monotonically_increasing_id() + self.next_id(table or spec.name, column))
+        rows.write.insertInto(self.qualified(table or spec.name))
 
     def replace(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace a table's rows: write and validate into a new folder, then switch the table to it."""
+        """Replace a table's rows: write and validate into a new folder, then switch the table to it.
+
+        The rows may come from the table itself.  Its earlier files are deleted if this object wrote them.
+        """
         self.create(spec)
-        target = self._new_location(spec.name)
-        self.prepare(spec, df).write.parquet(target)
-        self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{target}'")
-        self.spark.catalog.refreshTable(self.qualified(spec.name))
+        old, new, name = self._folder(spec.name), self._new_location(spec.name), f"{spec.name}_{uuid.uuid4().hex[:12]}"
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} LIKE {self.qualified(spec.name)} LOCATION '{new}'")
+        new = self._folder(name)
+        self._written.add(new)
+        try:
+            self.append(spec, df, name)
+        except Exception:
+            self.drop(name)
+            raise
+        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self._switch(spec.name, old, new)
+
+    def _switch(self, name: str, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{new}'")
+        self.spark.catalog.refreshTable(self.qualified(name))
+        self._discard(old)
 
     def swap(self, name: str, df: DataFrame) -> None:
         """Write rows to a new folder, then point table ``name`` at it (creating the table if absent).
 
-        The rows may be computed from the table's current contents: those files
-        are only read, never overwritten.
+        The rows may be computed from the table's current contents: those files are deleted only afterwards,
+        and only if this object wrote them.
         """
         target = self._new_location(name)
         df.write.parquet(target)
         if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{target}'")
-            self.spark.catalog.refreshTable(self.qualified(name))
+            self._switch(name, self._folder(name), target)
         else:
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{target}'")
+        self._written.add(self._folder(name))
 
     def next_id(self, table: str, column: str) -> int:
         """One past the largest id stored (0 for an empty table), so appended ids never repeat."""
@@ -135,23 +194,10 @@ def reset_warehouse(wh: Warehouse) -> DataFrame:
     return wh.reset()
 
 
-def build_star(staging_events: DataFrame, staging_songs: DataFrame, first_id: int = 0) -> dict[str, DataFrame]:
-    """The songplays fact (ids from ``first_id`` on) and the users, songs and artists dimensions."""
-    return {
-        "songplays": fact_songplays(staging_events, staging_songs, first_id=first_id),
-        "users": dim_users(staging_events),
-        "songs": dim_songs(staging_songs),
-        "artists": dim_artists(staging_songs),
-    }
-
-
-def stage_events(wh: Warehouse, lines: DataFrame,
-                 path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame]:
+def stage_events(wh: Warehouse, lines: DataFrame, path_map: list[tuple[str, str]] | None) -> None:
     """Validate and append log lines to staging_events; invalid lines go to the quarantine table.
 
     Each load's event keys lie in a range of their own, so loading the same lines again gives new keys.
-    Returns (this run's staged rows, the kept parse they come from); the parse
-    is persisted so later steps do not parse again, and callers unpersist it.
     """
     parsed = persist_parse(parse_log_lines(spread(lines), path_map))
     staged, bad = split_parsed_lines(parsed)
@@ -160,48 +206,41 @@ def stage_events(wh: Warehouse, lines: DataFrame,
     staged = staged.withColumn("event_key", F.col("event_key") + F.lit(load << LOAD_KEY_BITS))
     wh.append(STAGING_EVENTS, staged)
     bad.write.mode("append").saveAsTable(wh.qualified(REJECTED_LINES))
-    return staged, parsed
+    parsed.unpersist()
 
 
-def stage_songs(wh: Warehouse, song_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stage_songs(wh: Warehouse, song_files: DataFrame) -> None:
     """Validate and append catalog files to staging_songs; invalid files go to the quarantine table."""
     parsed = persist_parse(parse_song_files(spread(song_files)))
     staged, bad = split_parsed_files(parsed)
     wh.append(STAGING_SONGS, staged)
     bad.write.mode("append").saveAsTable(wh.qualified(REJECTED_FILES))
-    return staged, parsed
+    parsed.unpersist()
 
 
-def load_staging(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
-                 path_map: list[tuple[str, str]] | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """Stage both sources; returns this run's staged events and songs and the kept parses to unpersist."""
-    events, parsed_lines = stage_events(wh, lines, path_map)
-    songs, parsed_files = stage_songs(wh, song_files)
-    return events, songs, [parsed_lines, parsed_files]
+def fill_star(wh: Warehouse, write: Callable[[TableSpec, DataFrame], None]) -> DataFrame:
+    """Write the five star tables that the staging tables define, time from all of songplays; count all tables."""
+    events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
+    write(SONGPLAYS, songplay_rows(events, songs))
+    write(USERS, dim_users(events))
+    write(SONGS, dim_songs(songs))
+    write(ARTISTS, dim_artists(songs))
+    write(TIME, dim_time(wh.table(SONGPLAYS.name)))
+    return wh.counts([t.name for t in ALL_TABLES])
 
 
 def run_etl(wh: Warehouse, lines: DataFrame, song_files: DataFrame,
             path_map: list[tuple[str, str]] | None = None) -> DataFrame:
     """Stage raw lines and files, then append songplays, users, songs, artists and time; count all seven.
 
-    The star rows come from the rows staged by this run and are appended, so a
-    second run without a reset doubles every table.  The time dimension is
-    built from the songplays rows this run wrote.
+    The appended rows come from everything that staging holds, earlier runs included.  A second run on the
+    same input therefore finds each play and each song twice and adds four times the first run's songplays.
     """
     for spec in ALL_TABLES:
         wh.create(spec)
-    events, songs, kept = load_staging(wh, lines, song_files, path_map)
-    first = wh.next_id(SONGPLAYS.name, "sp_songplay_id")
-    star = build_star(events, songs, first_id=first)
-    wh.append(SONGPLAYS, star["songplays"])
-    wh.append(USERS, star["users"])
-    wh.append(SONGS, star["songs"])
-    wh.append(ARTISTS, star["artists"])
-    this_run = wh.table(SONGPLAYS.name).where(F.col("sp_songplay_id") >= F.lit(first))
-    wh.append(TIME, dim_time(this_run))
-    for df in kept:
-        df.unpersist()
-    return wh.counts([t.name for t in ALL_TABLES])
+    stage_events(wh, lines, path_map)
+    stage_songs(wh, song_files)
+    return fill_star(wh, wh.append)
 
 
 def rebuild_star(wh: Warehouse) -> DataFrame:
@@ -210,37 +249,39 @@ def rebuild_star(wh: Warehouse) -> DataFrame:
     Each table is validated before it replaces the old one; on a failed check
     the job stops and that table keeps its previous rows.
     """
-    events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
-    star = build_star(events, songs)
-    wh.replace(SONGPLAYS, star["songplays"])
-    wh.replace(USERS, star["users"])
-    wh.replace(SONGS, star["songs"])
-    wh.replace(ARTISTS, star["artists"])
-    wh.replace(TIME, dim_time(wh.table(SONGPLAYS.name)))
-    return wh.counts([t.name for t in STAR_TABLES])
+    return fill_star(wh, wh.replace).where(F.col("table_name").isin([t.name for t in STAR_TABLES]))
 
 
-def write_star_layout(wh: Warehouse, tables: dict[str, DataFrame], buckets: int) -> DataFrame:
+def write_star_layout(wh: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
     """Store the star tables co-located and sorted, then count them as read back.
 
     songplays, songs and artists are bucketed by artist id into the same number
     of buckets, so joins on artist id read matching buckets without a shuffle;
     each is sorted within its files by its sort key.  users and time are only
-    sorted.  Rows are repartitioned by the bucket key first so each task writes
-    one file per bucket.
+    sorted.
     """
     for name, df in tables.items():
-        spec = BY_NAME[name]
-        out = wh.prepare(spec, df)
-        target = wh.qualified(f"{name}_laid_out")
-        path = wh._new_location(f"{name}_laid_out")
-        if spec.distkey:
-            (out.repartition(buckets, spec.distkey).write.bucketBy(buckets, spec.distkey)
-             .sortBy(*spec.sortkey).option("path", path).saveAsTable(target))
-        else:
-            out.sortWithinPartitions(*spec.sortkey).write.option("path", path).saveAsTable(target)
-    return wh.counts([f"{n}_laid_out" for n in tables]).select(
-        F.regexp_replace("table_name", "_laid_out$", "").alias("table_name"), "row_count")
+        wh.append(BY_NAME[name], df)
+    return wh.counts(list(tables))
+
+
+def erase_listener(wh: Warehouse, user_id: int) -> DataFrame:
+    """Remove one listener's events, plays and user rows, and the times that no other play has.
+
+    Returns (table_name, removed_rows, remaining_rows) for all seven tables.  The four tables are written anew
+    without the listener, and their earlier files are deleted if ``wh`` wrote them; files written by an
+    earlier process are no longer used, but deleting them is left to their owner.  Text in ``userId`` that
+    is no whole number never names a listener.  A stopped run can be repeated.
+    """
+    scratch_root(wh.spark)
+    names = [t.name for t in ALL_TABLES]
+    before = wh.counts(names).select("table_name", F.col("row_count").alias("_before")).checkpoint()
+    for spec, column in ((STAGING_EVENTS, whole_int("userId")), (SONGPLAYS, F.col("sp_user_id")), (USERS, F.col("u_user_id"))):
+        wh.replace(spec, wh.table(spec.name).where(~column.eqNullSafe(F.lit(user_id))))
+    played = wh.table(SONGPLAYS.name).select(F.col("sp_start_time").alias("t_start_time")).distinct()
+    wh.replace(TIME, wh.table(TIME.name).join(played, "t_start_time", "left_semi"))
+    return wh.counts(names).join(before, "table_name").select(
+        "table_name", (F.col("_before") - F.col("row_count")).alias("removed_rows"), F.col("row_count").alias("remaining_rows"))
 
 
 def export_songplays_by_month(fact: DataFrame, path: str) -> DataFrame:
@@ -318,9 +359,16 @@ def rebuild_star_job(spark: SparkSession, folder: str) -> DataFrame:
 def write_star_layout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star tables bucketed by artist id and sorted; row counts as read back."""
     wh = Warehouse.fresh(spark, "layout")
-    tables = star_tables(listen_log(spark, folder), song_catalog(spark, folder))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return write_star_layout(wh, tables, buckets)
+    return write_star_layout(wh, star_tables(listen_log(spark, folder), song_catalog(spark, folder), with_ids=False))
+
+
+def erase_listener_job(spark: SparkSession, folder: str, user_id: int = 49) -> DataFrame:
+    """Fill a warehouse from the log and the catalog, then erase one listener from it; what each table lost."""
+    wh = Warehouse.fresh(spark, "erase")
+    wh.append(STAGING_EVENTS, listen_log(spark, folder))
+    wh.append(STAGING_SONGS, song_catalog(spark, folder))
+    fill_star(wh, wh.append)
+    return erase_listener(wh, user_id)
 
 
 def table_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,8 +419,7 @@ def export_songplays_by_month_job(spark: SparkSession, folder: str) -> DataFrame
 def deduplicate_staging_events_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the log with its file names, then remove exact repeats twice; the rows left."""
     wh = Warehouse.fresh(spark, "dedup")
-    listen_log(spark, folder).write.option("path", wh._new_location("staging_events_with_file")).saveAsTable(
-        wh.qualified("staging_events_with_file"))
+    wh.swap("staging_events_with_file", listen_log(spark, folder))
     deduplicate_table(wh, "staging_events_with_file")
     return deduplicate_table(wh, "staging_events_with_file")
 

@@ -10,7 +10,7 @@ from playmart.plans import warehouse as w
 from playmart.specs import ALL_TABLES, ARTISTS, SONGS
 from playmart.sources.events import read_path_map
 from playmart.sources.tables import listen_log, listen_log_lines, log_json_paths, song_file_texts
-from tests.fixtures import staging_events, staging_songs
+from tests.fixtures import EVENT_LINES, staging_events, staging_songs
 
 
 def _counts(df):
@@ -30,7 +30,7 @@ def test_reset_leaves_seven_empty_tables_with_declared_columns(spark):
         assert wh.table(spec.name).schema.simpleString() == spec.schema.simpleString()
 
 
-def test_run_etl_twice_doubles_every_table(spark, data_dir):
+def test_a_second_etl_run_builds_from_all_staged_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     wh = w.Warehouse.fresh(spark, "t_etl")
     wh.reset()
@@ -38,7 +38,7 @@ def test_run_etl_twice_doubles_every_table(spark, data_dir):
             read_path_map(log_json_paths(spark, folder)))
     first = _counts(w.run_etl(wh, *args))
     second = _counts(w.run_etl(wh, *args))
-    assert second == {k: 2 * v for k, v in first.items()}
+    assert second == {k: (5 if k == "songplays" else 2) * v for k, v in first.items()}
     ids = wh.table("songplays").select("sp_songplay_id")
     assert ids.distinct().count() == ids.count()
 
@@ -86,13 +86,13 @@ def test_user_merge_is_order_independent_and_idempotent(spark, data_dir):
 def test_bucketed_layout_joins_on_artist_id_without_exchange(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     wh = w.Warehouse.fresh(spark, "t_layout")
-    tables = star_tables(listen_log(spark, folder), spark.read.parquet(f"{folder}/song_catalog.parquet"))
-    counts = _counts(w.write_star_layout(wh, tables, 4))
+    tables = star_tables(listen_log(spark, folder), spark.read.parquet(f"{folder}/song_catalog.parquet"), with_ids=False)
+    counts = _counts(w.write_star_layout(wh, tables))
     assert set(counts) == {"songplays", "users", "songs", "artists", "time"}
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        fact, art = wh.table("songplays_laid_out"), wh.table("artists_laid_out")
+        fact, art = wh.table("songplays"), wh.table("artists")
         plan = fact.join(art, fact.sp_artist_id == art.a_artist_id)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
@@ -126,3 +126,20 @@ def test_constraint_violations_stop_the_write(spark, table, extra_songs, events)
     with pytest.raises(Exception):
         wh.append(spec, rows())
     assert wh.table(table).count() == 0
+
+
+def test_erasing_a_listener_leaves_no_file_with_their_rows(spark):
+    wh = w.Warehouse.fresh(spark, "t_erase")
+    odd = ['{"page":"Home","userId":"49 ","level":"free"}', '{"page":"Home","userId":"x","level":"free"}']  # made up
+    wh.append(w.STAGING_EVENTS, staging_events(spark, EVENT_LINES + odd))
+    wh.append(w.STAGING_SONGS, staging_songs(spark))
+    before = _counts(w.fill_star(wh, wh.append))
+    others = sorted(map(tuple, wh.table("songplays").where("sp_user_id <> 49").collect()))
+    erased = {r.table_name: (r.removed_rows, r.remaining_rows) for r in w.erase_listener(wh, 49).collect()}
+    lost = {"staging_events": 2, "songplays": 3, "users": 2, "time": 1}
+    assert erased == {name: (lost.get(name, 0), n - lost.get(name, 0)) for name, n in before.items()}
+    assert sorted(map(tuple, wh.table("songplays").collect())) == others
+    files = spark.read.option("recursiveFileLookup", "true").schema("userId string, sp_user_id int, u_user_id int")
+    stored = files.parquet(*[f"{wh.location}/{name}" for name in ("staging_events", "songplays", "users")])
+    assert stored.where("userId = '49' or sp_user_id = 49 or u_user_id = 49").count() == 0
+    assert {r.removed_rows for r in w.erase_listener(wh, 49).collect()} == {0}
