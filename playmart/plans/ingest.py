@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from playmart.plans.warehouse import (
 from playmart.session import new_folder
 from playmart.sources.events import parse_log_lines, read_log_folder, read_path_map, split_parsed_lines
 from playmart.sources.songs import parse_song_files, read_song_folder, split_parsed_files
-from playmart.sources.tables import listen_log_lines, log_json_paths, song_file_texts
+from playmart.sources.tables import listen_log_lines, log_json_paths, read_written, song_file_texts
 from playmart.specs import LOG_FIELDS, STAGING_EVENTS, STAGING_SONGS
 
 STAGED = "staging_events"
@@ -35,25 +34,15 @@ REJECTED_SCHEMA = "log_file string, line_no int, reason string, line string"
 LEDGER_SCHEMA = "log_file string, staged_rows bigint, rejected_rows bigint, load_no int, load string"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table written by earlier loads, or an empty one if there was none yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     """Each loaded file's latest ledger entry."""
-    entries = _read(spark, f"{root}/{LEDGER}", LEDGER_SCHEMA)
+    entries = read_written(spark, f"{root}/{LEDGER}", LEDGER_SCHEMA)
     newest = F.max_by(F.struct("staged_rows", "rejected_rows", "load"), F.struct("load_no", "load"))
     return entries.groupBy("log_file").agg(newest.alias("_e")).select("log_file", "_e.*")
 
 
 def _rows_of_latest(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    rows = _read(spark, f"{root}/{name}", f"{schema}, load string")
+    rows = read_written(spark, f"{root}/{name}", f"{schema}, load string")
     return rows.join(_latest(spark, root).select("log_file", "load"), ["log_file", "load"], "left_semi").drop("load")
 
 
@@ -64,7 +53,7 @@ def stage_files(lines: DataFrame, path_map: list[tuple[str, str]] | None, root:
     ``file`` names a file that gets an entry even if it has no lines.
     """
     spark = lines.sparkSession
-    number = (_read(spark, f"{root}/{LEDGER}", LEDGER_SCHEMA).agg(F.max("load_no")).first()[0] or 0) + 1
+    number = (read_written(spark, f"{root}/{LEDGER}", LEDGER_SCHEMA).agg(F.max("load_no")).first()[0] or 0) + 1
     load = f"load-{uuid.uuid4().hex[:12]}"
     parsed = persist_parse(parse_log_lines(lines, path_map))
     staged, rejected = split_parsed_lines(parsed, keep_file=True)

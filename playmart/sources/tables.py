@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Source tables as delivered: typed log and catalog, raw log lines, raw catalog files, JSON path map.
@@ -17,6 +18,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by earlier runs, or an empty one if there was none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def listen_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LISTEN_LOG)
 
