@@ -30,10 +30,13 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without an id stay."""
-    groups = simhash.near_duplicates(docs.where(F.col("doc_id").isNotNull()))
-    repeated = groups.where(F.col("component") < F.col("doc_id")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(repeated, F.col("doc_id") == F.col("_id"), "left_anti")
+    """One document of each group of near-duplicates: that with the smallest id, one without an id only if no other has any.
+
+    Rows with the same id and text are one document; rows that share only their id are judged each by its text.
+    """
+    marked = docs.withColumn("_doc", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    kept = simhash.near_duplicates(marked, key="_doc").select(F.col("component").alias("_kept")).distinct()
+    return marked.dropDuplicates(["_doc"]).join(kept, F.col("_doc") == F.col("_kept"), "left_semi").drop("_doc")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
