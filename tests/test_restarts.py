@@ -30,7 +30,9 @@ def _land(df, folder, files, t0):
 
 @pytest.fixture(scope="module")
 def log(spark, data_dir):
-    return listen_log(spark, f"{data_dir}/sf0.001").cache()
+    log = listen_log(spark, f"{data_dir}/sf0.001").cache()
+    yield log
+    log.unpersist()
 
 
 def _files(df):
