@@ -24,8 +24,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 # Elements that end an open one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 MAIN = frozenset("article main".split())
-# Elements, and words in class, id and role names, that declare something else than the article.
-ASIDE = frozenset("nav footer aside form button dialog menu head".split())
+# Elements that declare something else than the article.
+ASIDE = frozenset("nav footer aside button dialog menu".split())
+# Elements, and words in class, id and role names, that hint at something else but may also be around the whole page.
+HINTS = frozenset("form head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "login menu modal nav navbar navigation newsletter notice popup promo related reply search share sidebar social "
@@ -34,18 +36,37 @@ ASIDE_NAMES = frozenset(
 
 @dataclass
 class Block:
-    """A run of text: the element path that holds it, its own element, and whether that is declared main content."""
+    """A run of text: the element path that holds it, its own element, and whether that is declared main content.
+
+    ``hints`` is how many elements around it, up to the main content's, hint at something else.
+    """
 
     path: str
     tag: str
     declared: bool
     text: str
+    hints: int
+
+
+def without_asides(blocks: list[Block], around: list[int]) -> list[Block]:
+    """The blocks under no more hints than the page's main text, as hints around that speak of the page's layout.
+
+    ``around`` has the number of hints around each element of main content.  On a page without such content,
+    the main text is where most characters are.
+    """
+    if any(b.declared and not b.hints for b in blocks):
+        return [b for b in blocks if b.hints <= (0 if b.declared else min(around))]
+    held: dict[int, int] = defaultdict(int)
+    for b in blocks:
+        held[b.hints] += len(b.text)
+    return [b for b in blocks if b.hints <= max(held, key=held.get)]
 
 
 def blocks_of(source: str | None) -> list[Block]:
     """A page's text blocks in order, without those that their elements or names declare to be no content."""
     source = source or ""
-    open_: list[tuple[str, str, bool, bool]] = []  # tag, path so far, aside, main
+    open_: list[tuple[str, str, bool, bool, int]] = []  # tag, path so far, aside, main, hints
+    around: list[int] = []
     found: list[Block] = []
     line: list[str] = []
     at = 0
@@ -56,7 +77,7 @@ def blocks_of(source: str | None) -> list[Block]:
         if text and not (open_ and open_[-1][2]):
             holders = [o for o in open_ if o[0] not in INLINE]
             path, tag = (holders[-2][1] if len(holders) > 1 else "", holders[-1][0]) if holders else ("", "")
-            found.append(Block(path, tag, bool(open_ and open_[-1][3]), text))
+            found.append(Block(path, tag, bool(open_ and open_[-1][3]), text, open_[-1][4] if open_ else 0))
 
     def close(tag: str) -> None:
         for i in range(len(open_) - 1, -1, -1):
@@ -83,12 +104,17 @@ def blocks_of(source: str | None) -> list[Block]:
             if tag in SELF_CLOSING and any(o[0] == tag for o in open_):
                 close(tag)
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])).lower() if match[3] else ""
-            _, path, aside, main = open_[-1] if open_ else ("", "", False, False)
-            aside |= tag in ASIDE or tag == "header" and not main or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            open_.append((tag, f"{path}/{tag} {names}".rstrip(), aside, main or tag in MAIN))
+            _, path, aside, main, hints = open_[-1] if open_ else ("", "", False, False, 0)
+            aside |= tag in ASIDE or tag == "header" and not main
+            hint = tag in HINTS or tag != "main" and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+            if tag in MAIN and not aside and all(o[0] != "article" for o in open_):
+                if not main and not hint:
+                    around.append(hints)
+                hints = 0
+            open_.append((tag, f"{path}/{tag} {names}".rstrip(), aside, main or tag in MAIN, hints + hint))
     line.append(source[at:])
     end_block()
-    return found
+    return without_asides(found, around)
 
 
 def page_nodes(source: Column) -> Column:

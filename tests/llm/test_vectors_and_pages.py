@@ -62,6 +62,16 @@ def test_main_text_drops_what_a_site_repeats(spark):
     assert (got[100], got[101], got[102]) == ("", "only", "")
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><article>{}</article></body>", "<div class='no-sidebar'><main>{}</main></div>",
+    "<form><article>{}</article></form>", "<form><div>{}</div></form>", "<body class='has-sidebar'><div>{}</div>",
+    "<main class='has-sidebar'>{}</main>", "<article class='no-comments'>{}</article>",
+    "<article>{}</article><div class='comments'><article class='comment'>" + "a made-up comment " * 9 + "</article></div>"])
+def test_names_around_a_whole_page_hide_nothing(page):
+    blocks = pages.blocks_of(page.format("<p>The text of the page.</p><div class='sidebar'>links</div><p>Its end.</p>"))
+    assert [b.text for b in blocks] == ["The text of the page.", "Its end."]
+
+
 def test_archives_round_trip_through_the_index(spark):
     long = "<p>" + "ä" * 100
     rows = [(5, "http://a.example/x", long), (2, "http://b.example/y?z", long), (9, "http://a.example/x", long), (1, None, "short"),
