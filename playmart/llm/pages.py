@@ -111,7 +111,9 @@ def blocks_of(source: str | None) -> list[Block]:
                 if not main and not hint:
                     around.append(hints)
                 hints = 0
-            open_.append((tag, f"{path}/{tag} {names}".rstrip(), aside, main or tag in MAIN, hints + hint))
+            # Numbers in names, and all names around the main content, are often the page's own.
+            path = f"/{tag}" if tag in MAIN else f"{path}/{tag} {re.sub('[0-9]+', '0', names)}".rstrip()
+            open_.append((tag, path, aside, main or tag in MAIN, hints + hint))
     line.append(source[at:])
     end_block()
     return without_asides(found, around)
@@ -142,6 +144,19 @@ def page_texts(source: Column) -> Column:
     return texts(source)
 
 
+def repeated_main_texts(pages: DataFrame, least: float) -> DataFrame:
+    """(host, path, text, declared): texts in declared main content that nearly all pages of the host repeat at that node."""
+    main = F.transform(F.filter("nodes", lambda n: n["declared"]), lambda n: F.struct(n["path"].alias("path"), n["text"].alias("text")))
+    once = pages.select("host", main.alias("main")).where(F.size("main") > 0).dropDuplicates(["host", "main"])
+    # A node itself is counted as a row without text.
+    held = F.array_distinct(F.concat("main", F.transform("main", lambda n: F.struct(n["path"].alias("path"), F.lit(None).cast("long").alias("text")))))
+    counts = once.select("host", F.explode(held).alias("n")).groupBy("host", "n.path", "n.text").agg(F.count(F.lit(1)).alias("c"))
+    counts = counts.where("c > 1")
+    totals = counts.where(F.col("text").isNull()).select("host", "path", F.col("c").alias("m"))
+    return counts.where(F.col("text").isNotNull()).join(totals, ["host", "path"]).where(
+        1 - (F.col("c") - 1) / F.col("m") < least).select("host", "path", "text", F.lit(True).alias("declared"))
+
+
 def unimportant_blocks(pages: DataFrame, least: float = 0.3, style_share: float = 0.2) -> DataFrame:
     """(page_id, page_hash, places): the blocks whose branch of their host's merged tree has low importance.
 
@@ -149,9 +164,13 @@ def unimportant_blocks(pages: DataFrame, least: float = 0.3, style_share: float
     a node, a text found on c of them has importance 1 - log(c) / log(m): 0 if it is on all of them.  A
     node's importance mixes its texts' mean with the entropy, to base m, of its layouts.  A block goes if
     its text or its node has less than ``least``.  Equal pages count as one, and a node on one page
-    is important.  Blocks that the page itself declares main content are never taken away.
+    is important.
+
+    Being declared main content raises a block's importance to 1 - (c - 1) / m, whatever its node's: it goes
+    only if most pages with the node repeat it, and at least four do.  Pages with the same declared content count
+    as one there, so an article that a host has many times stays.
     """
-    once = pages.dropDuplicates(["host", "page_hash"])
+    once = pages.select("host", "page_hash", "nodes").dropDuplicates(["host", "page_hash"])
     blocks = once.select("host", F.explode("nodes").alias("n")).select("host", "n.*").where(~F.col("declared"))
     node = ["host", "path"]
     texts = blocks.groupBy(*node, "text").agg(F.count(F.lit(1)).alias("c"))
@@ -165,9 +184,12 @@ def unimportant_blocks(pages: DataFrame, least: float = 0.3, style_share: float
     style = (F.log("m") - F.col("klogk") / F.col("m")) / base
     nodes = measured.groupBy(*node, "m", "klogk").agg((F.sum(F.col("content") * F.col("c")) / F.sum("c")).alias("mean")).select(
         *node, (F.col("mean") * (1 - style_share) + style * style_share).alias("branch"))
-    low = measured.join(nodes, node).where((F.col("m") > 1) & (F.least("content", "branch") < least)).select(*node, "text")
-    return pages.select("page_id", "page_hash", "host", F.posexplode("nodes").alias("place", "n")).select(
-        "page_id", "page_hash", "host", "place", "n.*").where(~F.col("declared")).join(low, [*node, "text"], "left_semi").groupBy(
+    low = measured.join(nodes, node).where((F.col("m") > 1) & (F.least("content", "branch") < least)).select(
+        *node, "text", F.lit(False).alias("declared"))
+    low = low.unionByName(repeated_main_texts(once, least))
+    places = once.select("host", "page_hash", F.posexplode("nodes").alias("place", "n")).select(
+        "host", "page_hash", "place", "n.*").join(low, [*node, "text", "declared"], "left_semi").select("host", "page_hash", "place")
+    return pages.select("page_id", "page_hash", "host").join(places, ["host", "page_hash"]).groupBy(
         "page_id", "page_hash").agg(F.collect_set("place").alias("places"))
 
 

@@ -62,6 +62,17 @@ def test_main_text_drops_what_a_site_repeats(spark):
     assert (got[100], got[101], got[102]) == ("", "only", "")
 
 
+def test_main_text_drops_what_a_site_repeats_inside_its_articles(spark):
+    page = "<body class='post-{0}'><article id='post-{0}'><h1>Title {0}</h1><p>Story {0}</p><p>Get our letter</p></article>"
+    rows = [(i, f"http://site.example/{i}", page.format(i)) for i in range(12)]
+    rows += [(100 + i, f"http://copies.example/{i}", f"<p>{i}</p><article><p>One story</p><p>everywhere</p></article>") for i in range(12)]
+    rows += [(200 + i, f"http://small.example/{i}", page.format(i)) for i in range(2)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Title {i}\n\nStory {i}" for i in range(12))
+    assert all(got[100 + i] == f"{i}\n\nOne story\n\neverywhere" for i in range(12))
+    assert all(got[200 + i] == f"Title {i}\n\nStory {i}\n\nGet our letter" for i in range(2))
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single has-sidebar'><article>{}</article></body>", "<div class='no-sidebar'><main>{}</main></div>",
     "<form><article>{}</article></form>", "<form><div>{}</div></form>", "<body class='has-sidebar'><div>{}</div>",
