@@ -19,9 +19,8 @@ PHRASES = {
 
 # Sentences by which texts and programs are licensed, as their words in lower case.
 NOTICES = {
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by nc 4 0": "cc-by-nc",
+    **{f"licensed under cc {kind} {version}": f"cc-{kind.replace(' ', '-')}"
+       for version in ("1 0", "2 0", "2 5", "3 0", "4 0") for kind in ("by", "by sa", "by nc")},
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction": "mit",
     "you may not use this file except in compliance with the license": "apache",

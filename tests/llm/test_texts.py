@@ -123,6 +123,13 @@ def test_license_places(spark):
     assert [got[i].labels for i in range(6)] == ["mit", "", "gpl,mit", "", "", "mit"]
 
 
+def test_creative_commons_versions(spark):
+    kinds = {"BY": "cc-by", "BY-SA": "cc-by-sa", "BY-NC": "cc-by-nc"}
+    rows = [(f"Text. Licensed under CC {kind} {version}. More.", label) for kind, label in kinds.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_report(docs).collect()} == {i: label for i, (_, label) in enumerate(rows)}
+
+
 def test_chunked_encoding_equals_the_undivided_one(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     parts = ["the", "in", "g", " ", "  ", "é", "一", "😀", "====", "a", "\n", "tion"]
