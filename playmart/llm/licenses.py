@@ -99,13 +99,16 @@ def license_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
         rows, "template int, place int, pair long, pairs int, drift int, least double")
     pairs = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.posexplode(word_pairs(F.col(text))).alias("at", "pair"))
     found = pairs.join(F.broadcast(known), "pair").groupBy(
-        "key", "text_hash", "template", "pairs", "drift", "least", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.bit_or(F.expr("shiftleft(1L, place)")).alias("seen"))
+        "key", "text_hash", "template", "pairs", "drift", "least", (F.col("at") - F.col("place")).alias("start"),
+        F.expr("place div 64").alias("part")).agg(  # one bit for each place, in parts of 64
+        F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("seen"))
     down = Window.partitionBy("key", "text_hash", "template").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(down) > F.col("drift"), F.lit(True)).cast("int")
     merged = found.withColumn("_new", apart).withColumn("span", F.sum("_new").over(down)).groupBy(
+        "key", "text_hash", "template", "pairs", "least", "span", "part").agg(
+        F.min("start").alias("start"), F.bit_count(F.bit_or("seen")).alias("seen")).groupBy(
         "key", "text_hash", "template", "pairs", "least", "span").agg(
-        F.min("start").cast("long").alias("start"), F.bit_count(F.bit_or("seen")).alias("seen"))
+        F.min("start").cast("long").alias("start"), F.sum("seen").alias("seen"))
     return merged.withColumn("share", F.col("seen") / F.col("pairs")).where(F.col("share") >= F.col("least")).select(
         F.col("key").alias(key), "text_hash", "template", F.greatest("start", F.lit(0)).alias("start"), "share")
 

@@ -123,6 +123,14 @@ def test_license_places(spark):
     assert [got[i].labels for i in range(6)] == ["mit", "", "gpl,mit", "", "", "mit"]
 
 
+def test_whole_license_texts_can_be_templates(spark):
+    words = [f"w{i}" for i in range(300)]
+    template = licenses.Template(" ".join(words), "long", False, 10)
+    texts = [" ".join(["before", *words]), " ".join(words[:150] + ["new"] + words[150:280]), " ".join(words[:200])]
+    got = licenses.license_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates=[template]).collect()
+    assert sorted((r.doc_id, r.start, round(r.share * 299)) for r in got) == [(0, 1, 299), (1, 0, 278)]
+
+
 def test_creative_commons_versions(spark):
     kinds = {"BY": "cc-by", "BY-SA": "cc-by-sa", "BY-NC": "cc-by-nc"}
     rows = [(f"Text. Licensed under CC {kind} {version}. More.", label) for kind, label in kinds.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
