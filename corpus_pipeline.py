@@ -18,15 +18,24 @@ from playmart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language is found; those without any letter go."""
-    found = language.identify(F.col("text"), jobs.train_languages(docs))
+    """Documents in which a language is found; those without any letter go.
+
+    If ``lang`` names no language to learn, all documents with a letter stay.
+    """
+    model = jobs.train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(F.col("text"), model)
     return docs.where(found["lang"] != language.UNKNOWN)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely not toxic than toxic."""
+    """Documents that are not more likely toxic than harmless.
+
+    A text without anything that the labels tell about stays, and so do all documents if there are no labels.
+    """
     weights = jobs.train_toxicity(docs, read_table(spark, folder, "labels"))
-    return docs.where(toxicity.toxicity(F.col("text"), weights) < 0.5)
+    return docs.where(toxicity.toxicity(F.col("text"), weights) <= 0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
