@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import archives, language, licenses, manifest, packing, pages, sentencepiece, simhash, toxicity, vectors
+from playmart.llm import archives, language, licenses, manifest, packing, pages, sentencepiece, simhash, toxicity, vectors, windows
 from playmart.sources.tables import read_table
 
 
@@ -113,3 +113,9 @@ def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(
         key_remainder("doc_id", 5) == 0, leaf(F.translate("text", capitals, capitals.lower()))).alias("altered"))
     return manifest.audit(rows.withColumn("found", F.coalesce("altered", "leaf")))
+
+
+def pack_windows(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as pieces of 4096-token training sequences without padding, packed as they are read."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return windows.pack_documents(read_table(spark, folder, "documents"), vocabulary)

@@ -1,10 +1,12 @@
-"""Byte-level BPE token ids from a vocabulary file of ranks."""
+"""Token ids from vocabulary files: byte-level ranks, and tokenizers that treat every word alone."""
 
 from __future__ import annotations
 
 import base64
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How texts of this vocabulary family split into words before merging: contractions, then letters, digits or
 # signs with an optional space before them, then white space.
@@ -16,3 +18,30 @@ def rank_encoder(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+class WordIds(dict):
+    """The ids of words by a lower-case vocabulary that never merges over white space, as little-endian 32-bit numbers.
+
+    Each word's ids are kept after its first use.  The collection starts anew when it is full, so that its memory
+    stays bounded; very long words are not kept.
+    """
+
+    def __init__(self, path: str, most: int = 1_000_000, longest: int = 64):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # a marker's name in a text is ordinary text
+        self.most, self.longest = most, longest
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """A whole UTF-8 text's ids."""
+        words = (text.lower() if text.isascii() else text).split()  # case makes no difference to the vocabulary
+        return b"".join(map(self.__getitem__, words))
