@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import archives, language, licenses, manifest, packing, pages, sentencepiece, simhash, toxicity, vectors, windows
+from playmart.llm import archives, language, licenses, packing, pages, sentencepiece, simhash, toxicity, vectors, windows
 from playmart.sources.tables import read_table
 
 
@@ -99,22 +99,6 @@ def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None =
     return found.select("doc_id", "chunk", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "restored")
 
 
-def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's proof against a Merkle manifest of all documents, after a drill that alters a fifth of them.
-
-    The drill puts the texts of those whose id's CRC-32 is divisible by 5 into lower case (A-Z), as a careless
-    rewrite of the files would.  Those with a capital letter then fail, and all others pass.
-    """
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-    def leaf(text):
-        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
-
-    rows = read_table(spark, folder, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(
-        key_remainder("doc_id", 5) == 0, leaf(F.translate("text", capitals, capitals.lower()))).alias("altered"))
-    return manifest.audit(rows.withColumn("found", F.coalesce("altered", "leaf")))
-
-
 def pack_windows(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents as pieces of 4096-token training sequences without padding, packed as they are read."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

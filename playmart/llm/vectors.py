@@ -72,9 +72,9 @@ def search_tiles(queries: DataFrame, rows: DataFrame, tile: Callable[[pa.Table,
             return found.select("query_id", "rank", "vec_id", "score")
 
 
-def with_vectors(table: DataFrame, key: str, vector: Column) -> DataFrame:
-    """The rows that can take part in a search as (id, vector): those with an id and a usable vector."""
-    return table.select(F.col(key).cast("long").alias("id"), vector.alias("vector")).where(
+def with_vectors(table: DataFrame, key: str, vector: Column, *others: str) -> DataFrame:
+    """The rows that can take part in a search as (id, vector, *others): those with an id and a usable vector."""
+    return table.select(F.col(key).cast("long").alias("id"), vector.alias("vector"), *others).where(
         F.col("id").isNotNull() & usable(F.col("vector")) & (F.size("vector") > 0))
 
 

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm import jobs, manifest
+from playmart.llm import manifest
 
 
 def digest(text):
@@ -78,18 +78,3 @@ def test_audit_equals_plain_version(spark, monkeypatch, part_levels):
 
 def test_audit_of_no_rows(spark):
     assert manifest.audit(spark.createDataFrame([], "doc_id long, source string, leaf string, found string")).count() == 0
-
-
-def test_documents_altered_by_the_drill_fail(spark, tmp_path):
-    texts = ["Abc É", None, "", "no capitals", "x" * 200_000 + "Y"] * 20
-    rows = [(i, t, None if i % 7 == 0 else "en", f"s{i % 3}", None if t is None else len(t)) for i, t in enumerate(texts)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r for r in jobs.verify_manifest(spark, str(tmp_path)).collect()}
-    assert set(got) == set(range(100))
-    from zlib import crc32
-    for i, text, lang, source, n_chars in rows:
-        fields = [i, source, lang, n_chars, text]
-        leaf = digest("".join("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
-        altered = crc32(str(i).encode()) % 5 == 0 and text is not None and text != text.translate({c: c + 32 for c in range(65, 91)})
-        assert got[i].leaf == leaf and got[i].verified == (not altered)
-    assert any(not r.verified for r in got.values())
