@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import re
+from array import array
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -20,8 +21,11 @@ def rank_encoder(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+RUNS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
+
+
 class WordIds(dict):
-    """The ids of words by a lower-case vocabulary that never merges over white space, as little-endian 32-bit numbers.
+    """The ids of words by a lower-case vocabulary that never merges over white space, as 32-bit numbers.
 
     Each word's ids are kept after its first use.  The collection starts anew when it is full, so that its memory
     stays bounded; very long words are not kept.
@@ -31,10 +35,17 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a marker's name in a text is ordinary text
+        self.model = self.tokenizer.model
         self.most, self.longest = most, longest
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        runs = RUNS.findall(word.lower()) if word.isascii() and b"'" not in word else []
+        if len(runs) > 1:  # no token spans letters, digits and signs
+            ids = b"".join(map(self.__getitem__, runs))
+        elif word.isalpha():  # ASCII letters alone need only the merges
+            ids = array("I", [t.id for t in self.model.tokenize(word.lower().decode())]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(word) <= self.longest:
             if len(self) >= self.most:
                 self.clear()
