@@ -85,5 +85,5 @@ def monday_of(d: Column | str) -> Column:
 
 
 def file_date(log_file: Column | str) -> Column:
-    """The ``YYYY-MM-DD`` date in a daily log file name."""
-    return F.to_date(F.regexp_extract(_col(log_file), r"(\d{4}-\d{2}-\d{2})-events", 1), "yyyy-MM-dd")
+    """The ``YYYY-MM-DD`` date in a daily log file name; null when it has none."""
+    return F.try_to_date(F.regexp_extract(_col(log_file), r"(\d{4}-\d{2}-\d{2})-events", 1), "yyyy-MM-dd")

@@ -56,7 +56,8 @@ def stage_files(lines: DataFrame, path_map: list[tuple[str, str]] | None, root:
     number = (read_written(spark, f"{root}/{LEDGER}", LEDGER_SCHEMA).agg(F.max("load_no")).first()[0] or 0) + 1
     load = f"load-{uuid.uuid4().hex[:12]}"
     parsed = persist_parse(parse_log_lines(lines, path_map))
-    staged, rejected = split_parsed_lines(parsed, keep_file=True)
+    last_key = read_written(spark, f"{root}/{STAGED}", STAGED_SCHEMA).agg(F.max("event_key")).first()[0]
+    staged, rejected = split_parsed_lines(parsed, keep_file=True, first_key=0 if last_key is None else last_key + 1)
     staged.write.parquet(f"{root}/{STAGED}/load={load}")
     rejected.write.parquet(f"{root}/{QUARANTINE}/load={load}")
     counted = parsed.select("log_file", F.col("reason").isNull().cast("int").alias("_ok"), F.lit(1).alias("_n"))

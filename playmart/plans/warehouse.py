@@ -181,11 +181,6 @@ class Warehouse:
         return 0 if top is None else int(top) + 1
 
 
-# Event keys of one load are below 2**48: a file date's day number and a 32-bit line number.
-LOAD_KEY_BITS = 48
-LOAD_KEYS = 1 << LOAD_KEY_BITS
-
-
 # --- pipelines -----------------------------------------------------------------------------------
 
 
@@ -197,14 +192,11 @@ def reset_warehouse(wh: Warehouse) -> DataFrame:
 def stage_events(wh: Warehouse, lines: DataFrame, path_map: list[tuple[str, str]] | None) -> None:
     """Validate and append log lines to staging_events; invalid lines go to the quarantine table.
 
-    Each load's event keys lie in a range of their own, so loading the same lines again gives new keys.
+    Event keys are given when the rows are written, after all stored ones, so loading the same lines again gives new keys.
     """
     parsed = persist_parse(parse_log_lines(spread(lines), path_map))
     staged, bad = split_parsed_lines(parsed)
-    wh.create(STAGING_EVENTS)
-    load = wh.next_id(STAGING_EVENTS.name, "event_key") + LOAD_KEYS - 1 >> LOAD_KEY_BITS
-    staged = staged.withColumn("event_key", F.col("event_key") + F.lit(load << LOAD_KEY_BITS))
-    wh.append(STAGING_EVENTS, staged)
+    wh.append(STAGING_EVENTS, staged.drop("event_key"))
     bad.write.mode("append").saveAsTable(wh.qualified(REJECTED_LINES))
     parsed.unpersist()
 

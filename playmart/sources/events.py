@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.functions.time import file_date
 from playmart.specs import LOG_FIELDS
 
 NOT_JSON, UNKNOWN_KEY, WRONG_TYPE = "not_json", "unknown_key", "wrong_type"
@@ -161,27 +160,15 @@ def parse_log_lines(lines: DataFrame, path_map: list[tuple[str, str]] | None = N
     return staged.select(*lines.columns, *values, reason.alias("reason"))
 
 
-def event_key(log_file: Column | str = "log_file", line_no: Column | str = "line_no") -> Column:
-    """A distinct non-negative id per (daily file, line): days since 1970 of the file date, then the line.
-
-    It depends on the line's origin only, so reloads, streams and reruns give
-    every line the same key.
-    """
-    lf = F.col(log_file) if isinstance(log_file, str) else log_file
-    ln = F.col(line_no) if isinstance(line_no, str) else line_no
-    day = F.datediff(file_date(lf), F.lit("1970-01-01").cast("date")).cast("long")
-    checked = F.when(day.isNull(), F.raise_error(F.concat(F.lit("log file name has no date: "), lf))).otherwise(day)
-    return F.shiftleft(checked, 32) + ln.cast("long")
-
-
-def split_parsed_lines(parsed: DataFrame, keep_file: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_parsed_lines(parsed: DataFrame, keep_file: bool = False, first_key: int = 0) -> tuple[DataFrame, DataFrame]:
     """(staged rows, rejected lines) of lines parsed by :func:`parse_log_lines`.
 
     Staged rows have ``event_key`` and the 18 staging columns (and
     ``log_file`` when ``keep_file``); rejected lines have ``log_file, line_no,
-    reason, line``.
+    reason, line``.  Keys are distinct numbers from ``first_key`` on, given in the pass that
+    writes the rows, so repeated lines and files of one date have keys of their own.
     """
-    cols = [event_key().alias("event_key")] + [c.name for c in LOG_FIELDS]
+    cols = [(F.monotonically_increasing_id() + first_key).alias("event_key")] + [c.name for c in LOG_FIELDS]
     if keep_file:
         cols.append("log_file")
     staged = parsed.where(F.col("reason").isNull()).select(*cols)

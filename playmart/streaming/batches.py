@@ -66,6 +66,19 @@ def before(df: DataFrame, batch_id: int) -> DataFrame:
     return df.where(F.col("batch_id") < batch_id)
 
 
+def write_numbered(rows: DataFrame, root: str, name: str, batch_id: int, columns: list[str], key: str) -> None:
+    """Write one batch of an output with distinct ids in ``key``, after those of all earlier batches.
+
+    Ids are given in the writing pass; the next free one is stored with the batch, so a replayed batch gives its own again.
+    """
+    spark = rows.sparkSession
+    ranges = read_output(spark, root, "id_ranges", "next_id long")
+    start = before(ranges, batch_id).agg(F.max("next_id")).first()[0] or 0
+    write_batch(rows.withColumn(key, F.monotonically_increasing_id() + F.lit(start)).select(*columns), root, name, batch_id)
+    top = spark.read.parquet(f"{root}/{name}/batch_id={batch_id}").agg(F.max(key)).first()[0]
+    write_batch(spark.createDataFrame([(start if top is None else top + 1,)], "next_id long"), root, "id_ranges", batch_id)
+
+
 def max_seen(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """The largest event time (epoch ms) of all rows in batches before ``batch_id``."""
     progress = read_output(spark, root, "progress", "max_ts long, rows long")

@@ -1,5 +1,5 @@
 """Streaming jobs over daily log files as they land: per-minute plays, gap sessions, fact appends,
-user upserts and staging of raw lines.
+user upserts, upgrades with the adverts before them, and staging of raw lines.
 
 Lateness: a row is dropped when its event time is more than the allowed delay
 below the largest event time of all rows in files that arrived before its
@@ -24,7 +24,7 @@ from playmart.plans.activity import known_user
 from playmart.sources.events import parse_log_lines, split_parsed_lines
 from playmart.specs import LOG_FIELDS, SONGPLAYS
 from playmart.streaming.batches import (
-    before, landed_files, max_seen, on_time, read_output, record_progress, run_until_caught_up, write_batch,
+    before, landed_files, max_seen, on_time, read_output, record_progress, run_until_caught_up, write_batch, write_numbered,
 )
 
 ALLOWED_DELAY_MS = 4 * 86_400_000
@@ -33,6 +33,8 @@ MINUTE_MS = 60_000
 
 LOG_SCHEMA = T.StructType([T.StructField("log_file", T.StringType())] +
                           [T.StructField(c.name, c.dtype) for c in LOG_FIELDS])
+VISITS_SCHEMA = T.StructType([T.StructField("userId", T.LongType()), T.StructField("ts", T.LongType()),
+                              T.StructField("page", T.StringType())])
 LINES_SCHEMA = T.StructType([T.StructField("log_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
                              T.StructField("line", T.StringType())])
 
@@ -143,13 +145,7 @@ def stream_songplays_append(spark: SparkSession, landing: str, catalog: DataFram
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = enforce_columns(songplay_rows(batch, catalog), SONGPLAYS)
-        ranges = read_output(spark, work, "id_ranges", "next_id long")
-        start = before(ranges, batch_id).agg(F.max("next_id")).first()[0] or 0
-        fact = rows.withColumn("sp_songplay_id", F.monotonically_increasing_id() + F.lit(start))
-        write_batch(fact.select(*SONGPLAYS.names), work, "songplays", batch_id)
-        top = spark.read.parquet(f"{work}/songplays/batch_id={batch_id}").agg(F.max("sp_songplay_id")).first()[0]
-        following = start if top is None else top + 1
-        write_batch(spark.createDataFrame([(following,)], "next_id long"), work, "id_ranges", batch_id)
+        write_numbered(rows, work, "songplays", batch_id, SONGPLAYS.names, "sp_songplay_id")
         record_progress(batch.select("ts"), work, batch_id)
 
     run_until_caught_up(landed_files(spark, landing, LOG_SCHEMA), handle, f"{work}/checkpoint")
@@ -170,6 +166,52 @@ def stream_user_level_upserts(spark: SparkSession, landing: str, work: str) -> D
     return read_output(spark, work, "users", schema).where(F.col("batch_id") == last).select(*USER_COLUMNS)
 
 
+def upgrades_with_adverts(upgrades: DataFrame, adverts: DataFrame, within_ms: int) -> DataFrame:
+    """Each upgrade (userId, ts) with the number and the latest of its listener's adverts in the time up to it.
+
+    Both sides meet in time ranges as long as ``within_ms``, an upgrade in its own range and the one before, so a
+    listener's upgrades are not compared with all of the listener's adverts.
+    """
+    span = F.floor(F.col("ts") / within_ms)
+    heard = adverts.select(F.col("userId").alias("_user"), F.col("ts").alias("_heard"), span.alias("_span"))
+    looked = upgrades.select("userId", "ts", F.explode(F.array(span, span - 1)).alias("span"))
+    near = F.col("_heard").between(F.col("ts") - within_ms, F.col("ts"))
+    return looked.join(heard, (F.col("userId") == F.col("_user")) & (F.col("span") == F.col("_span")) & near, "left").groupBy(
+        "userId", "ts").agg(F.count("_heard").alias("adverts"), F.max("_heard").alias("last_advert"))
+
+
+def advert_to_upgrade_stream(spark: SparkSession, landing: str, work: str, within_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Each upgrade with the adverts that its listener heard in the hour before, from files that arrive in time order.
+
+    An upgrade is reported once, as soon as a later row shows that no advert of its moment can follow.  Between batches
+    only the last hour's adverts and the upgrades of the latest moment are kept.
+    """
+    upgrade, advert = F.col("page") == "Submit Upgrade", F.col("page") == "Roll Advert"
+    kept, reported = "userId long, ts long, upgrade boolean", "userId long, ts long, adverts long, last_advert long"
+
+    def report(rows: DataFrame, upgrades: DataFrame) -> DataFrame:
+        return upgrades_with_adverts(upgrades.where("upgrade"), rows.where("NOT upgrade"), within_ms)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        known = [x for x in (batch.agg(F.max("ts")).first()[0], max_seen(spark, work, batch_id)) if x is not None]
+        now = F.lit(max(known) if known else None).cast("long")
+        rows = batch.where(upgrade | advert).select("userId", "ts", upgrade.alias("upgrade"))
+        previous = _state(spark, work, "recent", kept, batch_id)
+        rows = (rows if previous is None else rows.unionByName(previous)).distinct()
+        write_batch(report(rows, rows.where(F.col("ts") < now)), work, "upgrades", batch_id)
+        write_batch(rows.where(F.col("ts") >= F.when(F.col("upgrade"), now).otherwise(now - within_ms)), work, "recent", batch_id)
+        record_progress(batch, work, batch_id)
+        batch.unpersist()
+
+    run_until_caught_up(landed_files(spark, landing, VISITS_SCHEMA), handle, f"{work}/checkpoint")
+    done = read_output(spark, work, "upgrades", reported).drop("batch_id")
+    last = _state(spark, work, "recent", kept, 1 << 62)
+    out = done if last is None else done.unionByName(report(last, last))
+    return out.select(F.col("userId").alias("user_id"), ms_to_timestamp("ts").alias("upgraded_at"), "adverts",
+                      ms_to_timestamp("last_advert").alias("last_advert_at"))
+
+
 def stream_log_to_staging(spark: SparkSession, landing: str, path_map: list[tuple[str, str]] | None,
                           work: str) -> DataFrame:
     """Stage raw log lines as their files land; invalid lines go to the quarantine output."""
@@ -177,7 +219,7 @@ def stream_log_to_staging(spark: SparkSession, landing: str, path_map: list[tupl
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log_lines(batch, path_map).persist(StorageLevel.MEMORY_AND_DISK)
         staged, rejected = split_parsed_lines(parsed)
-        write_batch(staged, work, "staging_events", batch_id)
+        write_numbered(staged.drop("event_key"), work, "staging_events", batch_id, staged.columns, "event_key")
         write_batch(rejected, work, "quarantine", batch_id)
         write_batch(parsed.agg(F.lit(None).cast("long").alias("max_ts"), F.count(F.lit(1)).alias("rows")),
                     work, "progress", batch_id)

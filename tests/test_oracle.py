@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-SOURCES = ["listen_log", "song_catalog"]
+SOURCES = ["listen_log", "song_catalog", "subscriber_log"]
 
 # (module, job, equivalent SQL constant, rows compared in order)
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     ("catalog", "ambiguous_play_matches_job", "AMBIGUOUS_PLAY_MATCHES_SQL", False),
     ("catalog", "normalized_song_match_job", "NORMALIZED_SONG_MATCH_SQL", False),
     ("catalog", "play_length_vs_duration_job", "PLAY_LENGTH_VS_DURATION_SQL", False),
+    ("subscriptions", "churn_warning_signs_job", "CHURN_WARNING_SIGNS_SQL", False),
+    ("subscriptions", "subscription_survival_job", "SUBSCRIPTION_SURVIVAL_SQL", False),
 ] + [
     ("activity", f"{name}_job", f"{name.upper()}_SQL", False)
     for name in [

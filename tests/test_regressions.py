@@ -60,6 +60,19 @@ def test_event_keys_stay_distinct_over_two_loads(spark, data_dir):
     assert keys[0] == keys[1] > 0 and keys[2] >= 0
 
 
+def test_files_of_one_date_and_repeated_lines_have_their_own_event_keys(spark):
+    line = '{"page":"Home","userId":"1","ts":5}'
+    files = ["log_data/2024/01/2024-01-05-events.json", "log_data/2024/01/eu/2024-01-05-events.json", "log_data/no-date.json"]
+    lines = spark.createDataFrame([(f, n, line) for f in files for n in (1, 1, 2)], "log_file string, line_no int, line string")
+    wh = warehouse.Warehouse.fresh(spark, "keys")
+    warehouse.stage_events(wh, lines, None)
+    root = new_folder(spark, "keys")
+    ingest.incremental_log_load(lines.where("log_file LIKE '%eu%'"), None, root)
+    ingest.incremental_log_load(lines, None, root)
+    for staged in (wh.table("staging_events"), ingest.staged_rows(spark, root)):
+        assert staged.agg(F.count("event_key"), F.count_distinct("event_key")).first() == (9, 9)
+
+
 def test_lines_are_staged_into_a_warehouse_without_tables(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     staged, rejected = ingest.load_staging_events_job(spark, folder), ingest.quarantine_bad_log_lines_job(spark, folder)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 import time
 from collections import Counter, defaultdict
@@ -153,3 +154,22 @@ def test_fact_stream_survives_restarts(spark, log, data_dir):
     want = songplay_rows(log, catalog)
     got = out.select(*want.columns)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_upgrades_with_adverts_survive_restarts(spark):
+    hour, rng = 3_600_000, random.Random(2)
+    pages = ["Roll Advert", "Submit Upgrade", "Home"]
+    rows = [(rng.randrange(4), rng.randrange(60) * hour // 6, pages[rng.randrange(3)]) for _ in range(500)]
+    rows += rows[:20] + [(9, 59 * hour // 6, "Submit Upgrade")]
+    table = spark.createDataFrame([(f"{t // (2 * hour):03d}", u, t, p) for u, t, p in rows], "log_file string, userId long, ts long, page string")
+    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    files = _files(table)
+    for first in (0, 2, 4):
+        _land(table, landing, files[first:first + 2], first)
+        out = jobs.advert_to_upgrade_stream(spark, landing, work).collect()
+    adverts = {(u, t) for u, t, p in rows if p == pages[0]}
+    epoch, want = dt.datetime(1970, 1, 1), set()
+    for u, t in {(u, t) for u, t, p in rows if p == pages[1]}:
+        heard = [a for v, a in adverts if v == u and t - hour <= a <= t]
+        want.add((u, epoch + dt.timedelta(milliseconds=t), len(heard), epoch + dt.timedelta(milliseconds=max(heard)) if heard else None))
+    assert len(out) == len(want) and {tuple(r) for r in out} == want
