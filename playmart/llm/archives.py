@@ -39,8 +39,8 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.concat(F.array_join(F.reverse(F.split(host, "[.]")), ","), F.lit(")"), rest), F.lit(""))
 
 
-def record_id(page_id: float | None) -> str:
-    """A record's URI; it holds the page's id."""
+def record_id(page_id: str | None) -> str:
+    """A record's URI; it holds the page's id, which is given as text because pandas would round large numbers."""
     return f"<urn:uuid:{uuid.UUID(int=NO_ID if pd.isna(page_id) else int(page_id) % NO_ID)}>"
 
 
@@ -76,7 +76,8 @@ def mark_revisits(pages: DataFrame, page_id: str, url: str, source: str, least_b
     again = large.join(first, "payload_digest").where(F.col("page_id") > F.col("refers_to")).select(
         F.col("page_id").alias("_id"), F.col("payload_digest").alias("_digest"), "refers_to").distinct()
     return rows.join(again, (F.col("page_id") == F.col("_id")) & (F.col("payload_digest") == F.col("_digest")), "left").select(
-        "page_id", "url", url_key(F.col("url")).alias("url_key"), "payload", "payload_digest", "refers_to")
+        F.col("page_id").cast("string").alias("page_id"), "url", url_key(F.col("url")).alias("url_key"), "payload", "payload_digest",
+        F.col("refers_to").cast("string").alias("refers_to"))
 
 
 def write_records(folder: str, captured: str):
@@ -233,10 +234,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 rows.append(parse_record(data))
                 size += len(data)
                 if size > FLUSH:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield pd.DataFrame(rows, columns=columns, dtype=object)
                     rows, size = [], 0
         if rows:
-            yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     return captures.repartition("archive", F.floor(F.col("at") / (16 * READ_AHEAD))).sortWithinPartitions("archive", "at") \
         .mapInPandas(read, RECORD)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +17,29 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+# Kinds of Creative Commons licenses: their short names and what the full names say.
+CREATIVE_COMMONS = {
+    "by": "attribution",
+    "by sa": "attribution sharealike",
+    "by nc": "attribution noncommercial",
+    "by nd": "attribution noderivatives",
+    "by nc sa": "attribution noncommercial sharealike",
+    "by nc nd": "attribution noncommercial noderivatives",
+}
+
+# License identifiers of source files, as words, with the license's label.
+IDENTIFIERS = {
+    "mit": "mit", "isc": "isc", "unlicense": "unlicense", "apache 2 0": "apache", "mpl 2 0": "mpl", "gpl 2 0": "gpl", "gpl 3 0": "gpl",
+    "bsd 2 clause": "bsd", "bsd 3 clause": "bsd",
+}
+
 # Sentences by which texts and programs are licensed, as their words in lower case.
 NOTICES = {
     **{f"licensed under cc {kind} {version}": f"cc-{kind.replace(' ', '-')}"
-       for version in ("1 0", "2 0", "2 5", "3 0", "4 0") for kind in ("by", "by sa", "by nc")},
+       for version in ("1 0", "2 0", "2 5", "3 0", "4 0") for kind in CREATIVE_COMMONS},
+    **{f"creative commons {name} {version}": f"cc-{kind.replace(' ', '-')}"
+       for version in ("3 0 unported", "4 0 international") for kind, name in CREATIVE_COMMONS.items()},
+    **{f"spdx license identifier {name}": label for name, label in IDENTIFIERS.items()},
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction": "mit",
     "you may not use this file except in compliance with the license": "apache",
@@ -43,10 +62,10 @@ TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 1
 
 
 def pair_hashes(text: bytes | None) -> np.ndarray:
-    """One 64-bit number for each two consecutive words: their CRC-32 checksums side by side."""
+    """One 64-bit number for each two consecutive words, which in practice only the same words in the same order have."""
     words = (text or b"").translate(TO_WORDS).split()
-    hashed = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    return (hashed[:-1] << np.uint64(32) | hashed[1:]).view(np.int64)
+    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return (hashed[:-1] * np.uint64(3) + hashed[1:]).view(np.int64)
 
 
 def word_pairs(text: Column) -> Column:

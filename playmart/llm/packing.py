@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tokens import rank_encoder
+from playmart.llm.tokens import TextEncoder
 from playmart.session import scratch_root
 
 END_ID = 2
@@ -23,11 +23,11 @@ def pieces_of(text: Column, vocabulary: str, capacity: int, end_id: int) -> Colu
     """
     @F.pandas_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = rank_encoder(vocabulary)
+        encoder = TextEncoder(vocabulary)
         for texts in batches:
             found = []
             for value in texts:
-                ids = np.append(encoder.encode_to_numpy(value or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoder.encode(value or ""), end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 found.append([(i, a, b - a, zlib.crc32(ids[a:b].tobytes()))

@@ -23,6 +23,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "strike strong sub sup time tt u var wbr br img".split())
 # Elements that end an open one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset("article main".split())
 # Elements that declare something else than the article.
 ASIDE = frozenset("nav footer aside button dialog menu".split())
@@ -121,7 +122,7 @@ def blocks_of(source: str | None) -> list[Block]:
 
 def page_nodes(source: Column) -> Column:
     """Each block's place in the page's tree: its path, the layout of that path in this page, and its text, as hashes."""
-    @F.pandas_udf("array<struct<path: string, layout: string, text: long, declared: boolean>>")
+    @F.pandas_udf("array<struct<path: string, layout: string, text: long, declared: boolean, size: int>>")
     def nodes(pages: pd.Series) -> pd.Series:
         out = []
         for page in pages:
@@ -129,7 +130,10 @@ def page_nodes(source: Column) -> Column:
             layouts = defaultdict(list)
             for b in blocks:
                 layouts[b.path].append(b.tag)
-            out.append([(b.path, " ".join(dict.fromkeys(layouts[b.path])), xxhash.xxh64_intdigest(b.text.encode()) - (1 << 63), b.declared) for b in blocks])
+            # A heading is one with the text under it, so "Ingredients" above different lists is no repeated text.
+            texts = [b.text + after.text if b.tag in HEADINGS else b.text for b, after in zip(blocks, [*blocks[1:], *blocks[-1:]])]
+            out.append([(b.path, " ".join(dict.fromkeys(layouts[b.path])), xxhash.xxh64_intdigest(text.encode()) - (1 << 63), b.declared, len(b.text))
+                        for b, text in zip(blocks, texts)])
         return pd.Series(out, index=pages.index, dtype=object)
 
     return nodes(source)
@@ -157,40 +161,38 @@ def repeated_main_texts(pages: DataFrame, least: float) -> DataFrame:
         1 - (F.col("c") - 1) / F.col("m") < least).select("host", "path", "text", F.lit(True).alias("declared"))
 
 
-def unimportant_blocks(pages: DataFrame, least: float = 0.3, style_share: float = 0.2) -> DataFrame:
+def unimportant_blocks(pages: DataFrame, least: float = 0.3, style_share: float = 0.2, least_pages: int = 4,
+                       most_removed: float = 0.9) -> DataFrame:
     """(page_id, page_hash, places): the blocks whose branch of their host's merged tree has low importance.
 
-    All pages of a host (columns page_id, page_hash, host, nodes) are merged into one tree.  With m pages at
-    a node, a text found on c of them has importance 1 - log(c) / log(m): 0 if it is on all of them.  A
-    node's importance mixes its texts' mean with the entropy, to base m, of its layouts.  A block goes if
-    its text or its node has less than ``least``.  Equal pages count as one, and a node on one page
-    is important.
+    All pages of a host (columns page_id, page_hash, host, nodes) are merged into one tree, equal pages as one.  A text
+    on a share p of a node's pages tells -log2(p) bits, at most 1: 0 if all pages have it, and 1 if no more than half do,
+    however large the host is.  A block's importance mixes that with the entropy of its node's layouts, to the base of
+    the number of pages.  A block goes if it has less than ``least`` and its node is on ``least_pages`` pages.
 
-    Being declared main content raises a block's importance to 1 - (c - 1) / m, whatever its node's: it goes
-    only if most pages with the node repeat it, and at least four do.  Pages with the same declared content count
-    as one there, so an article that a host has many times stays.
+    Being declared main content raises a block's importance to 1 - (c - 1) / m, for c of m pages: it goes only if most pages
+    with the node repeat it.  Pages with the same declared content count as one there, so an article that a host has many
+    times stays.  A page keeps all its blocks if over ``most_removed`` of its text would go: it is then a near copy of others.
     """
     once = pages.select("host", "page_hash", "nodes").dropDuplicates(["host", "page_hash"])
-    blocks = once.select("host", F.explode("nodes").alias("n")).select("host", "n.*").where(~F.col("declared"))
     node = ["host", "path"]
-    texts = blocks.groupBy(*node, "text").agg(F.count(F.lit(1)).alias("c"))
-    held = once.select("host", "page_hash", F.explode(F.array_distinct(F.transform(
-        F.filter("nodes", lambda n: ~n["declared"]), lambda n: F.struct(n["path"].alias("path"), n["layout"].alias("layout"))))).alias("n")
-    ).groupBy("host", "n.path", "n.layout").agg(F.count(F.lit(1)).alias("k"))
-    totals = held.groupBy(*node).agg(F.sum("k").alias("m"), F.sum(F.col("k") * F.log("k")).alias("klogk"))
-    base = F.log(F.greatest("m", F.lit(2)))
-    content = F.greatest(F.lit(0.0), 1 - F.log("c") / base)
-    measured = texts.join(totals, node).withColumn("content", content)
-    style = (F.log("m") - F.col("klogk") / F.col("m")) / base
-    nodes = measured.groupBy(*node, "m", "klogk").agg((F.sum(F.col("content") * F.col("c")) / F.sum("c")).alias("mean")).select(
-        *node, (F.col("mean") * (1 - style_share) + style * style_share).alias("branch"))
-    low = measured.join(nodes, node).where((F.col("m") > 1) & (F.least("content", "branch") < least)).select(
+    others = F.filter("nodes", lambda n: ~n["declared"])
+    texts = once.select("host", F.explode(F.array_distinct(F.transform(others, lambda n: F.struct(n["path"].alias("path"), n["text"].alias("text"))))
+                                          ).alias("n")).groupBy("host", "n.path", "n.text").agg(F.count(F.lit(1)).alias("c"))
+    held = once.select("host", F.explode(F.array_distinct(F.transform(others, lambda n: F.struct(n["path"].alias("path"), n["layout"].alias("layout"))))
+                                         ).alias("n")).groupBy("host", "n.path", "n.layout").agg(F.count(F.lit(1)).alias("k"))
+    totals = held.groupBy(*node).agg(F.sum("k").alias("m"), F.sum(F.col("k") * F.log("k")).alias("klogk")).where(F.col("m") >= least_pages)
+    content = F.least(F.lit(1.0), -F.log2(F.col("c") / F.col("m")))
+    style = (F.log("m") - F.col("klogk") / F.col("m")) / F.log("m")
+    low = texts.where("c > 1").join(totals, node).where(content * (1 - style_share) + style * style_share < least).select(
         *node, "text", F.lit(False).alias("declared"))
     low = low.unionByName(repeated_main_texts(once, least))
-    places = once.select("host", "page_hash", F.posexplode("nodes").alias("place", "n")).select(
-        "host", "page_hash", "place", "n.*").join(low, [*node, "text", "declared"], "left_semi").select("host", "page_hash", "place")
-    return pages.select("page_id", "page_hash", "host").join(places, ["host", "page_hash"]).groupBy(
-        "page_id", "page_hash").agg(F.collect_set("place").alias("places"))
+    blocks = once.select("host", "page_hash", F.aggregate("nodes", F.lit(0), lambda n, x: n + x["size"]).alias("all"),
+                         F.posexplode("nodes").alias("place", "n")).select("host", "page_hash", "all", "place", "n.*")
+    places = blocks.join(low, [*node, "text", "declared"], "left_semi").groupBy("host", "page_hash").agg(
+        F.collect_set("place").alias("places"), F.sum("size").alias("removed"), F.first("all").alias("all")).where(
+        F.col("removed") <= F.col("all") * most_removed).select("host", "page_hash", "places")
+    return pages.select("page_id", "page_hash", "host").join(places, ["host", "page_hash"]).select("page_id", "page_hash", "places").distinct()
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.components import connected_components
+from playmart.operators.partitioning import join_per_key
 from playmart.session import scratch_root
 
 BITS = 64
@@ -185,6 +186,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     labels = connected_components(least.select(F.col("fp").alias("node")), fingerprint_links(least.select("fp"), distance))
     grouped = least.join(labels, F.col("fp") == F.col("node")).select("fp", "least", "label").checkpoint()
     names = grouped.groupBy("label").agg(F.min("least").alias("component"))
-    named = grouped.join(names, "label").select(F.col("fp").alias("_fp"), "component")
+    named = join_per_key(grouped, names, "label", "fp").select(F.col("fp").alias("_fp"), "component")
     return marked.join(named, F.col("fp") == F.col("_fp")).select(
         F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component")

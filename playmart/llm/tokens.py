@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from functools import cached_property
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -21,6 +23,32 @@ def rank_encoder(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+# White space too long for the split pattern, which would run out of memory for going back over it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
+
+
+class TextEncoder:
+    """Ids of whole texts by a file of ranks, however long their runs of white space are."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self.words = rank_encoder(path)
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        return rank_encoder(self.path, "(?s:.+)")
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The split pattern takes such a run as one word, but leaves its last character to what follows.
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            parts += [self.words.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      self.unsplit.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            at = end
+        return np.concatenate([*parts, self.words.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 RUNS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 

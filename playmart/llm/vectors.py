@@ -73,9 +73,12 @@ def search_tiles(queries: DataFrame, rows: DataFrame, tile: Callable[[pa.Table,
 
 
 def with_vectors(table: DataFrame, key: str, vector: Column, *others: str) -> DataFrame:
-    """The rows that can take part in a search as (id, vector, *others): those with an id and a usable vector."""
+    """The rows that can take part in a search as (id, vector, *others): those with an id and a usable vector.
+
+    Repeated rows count once, both as queries and as candidates.
+    """
     return table.select(F.col(key).cast("long").alias("id"), vector.alias("vector"), *others).where(
-        F.col("id").isNotNull() & usable(F.col("vector")) & (F.size("vector") > 0))
+        F.col("id").isNotNull() & usable(F.col("vector")) & (F.size("vector") > 0)).distinct()
 
 
 def largest_inner_products(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:

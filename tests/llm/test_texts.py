@@ -123,6 +123,21 @@ def test_license_places(spark):
     assert [got[i].labels for i in range(6)] == ["mit", "", "gpl,mit", "", "", "mit"]
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("This work is licensed under the Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("Creative Commons Attribution-ShareAlike 3.0 Unported", "cc-by-sa"), ("licensed under CC BY-ND 4.0", "cc-by-nd"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", "cc-by-nc-sa"), ("// SPDX-License-Identifier: MIT", "mit"),
+    ("SPDX-License-Identifier: Apache-2.0", "apache"), ("the creative commons and its attribution", ""), ("buckeroo license, plumless", "")])
+def test_license_notices(spark, text, labels):
+    assert licenses.license_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
+
+
+def test_long_white_space_is_packed(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = packing.pack_documents(spark.createDataFrame([(1, "a" + " " * 1_100_000 + "b")], "doc_id long, text string"), vocabulary).collect()
+    assert sum(r.length for r in rows) == 1_100_002
+
+
 def test_whole_license_texts_can_be_templates(spark):
     words = [f"w{i}" for i in range(300)]
     template = licenses.Template(" ".join(words), "long", False, 10)

@@ -73,6 +73,18 @@ def test_main_text_drops_what_a_site_repeats_inside_its_articles(spark):
     assert all(got[200 + i] == f"Title {i}\n\nStory {i}\n\nGet our letter" for i in range(2))
 
 
+def test_main_text_keeps_near_copies_headings_and_common_sentences(spark):
+    pair = "<div><p>One long story.</p><p>It goes on for a while.</p><span>Read {} times</span></div>"
+    recipe = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil {0} minutes</p></article>"
+    rows = [(i, f"http://pair.example/{i}", pair.format(i)) for i in range(2)]
+    rows += [(100 + i, f"http://food.example/{i}", recipe.format(i)) for i in range(12)]
+    rows += [(1000 + i, f"http://large.example/{i}", f"<div>Welcome</div><section><p>Story {i}</p>{'<p>More soon.</p>' * (i % 8 == 0)}</section>") for i in range(800)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"One long story.\n\nIt goes on for a while.\n\nRead {i} times" for i in range(2))
+    assert all(got[100 + i] == f"Dish {i}\n\nIngredients\n\n{i} eggs\n\nMethod\n\nBoil {i} minutes" for i in range(12))
+    assert all(got[1000 + i] == f"Story {i}" + "\n\nMore soon." * (i % 8 == 0) for i in range(800))
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single has-sidebar'><article>{}</article></body>", "<div class='no-sidebar'><main>{}</main></div>",
     "<form><article>{}</article></form>", "<form><div>{}</div></form>", "<body class='has-sidebar'><div>{}</div>",
@@ -105,6 +117,19 @@ def test_archives_round_trip_through_the_index(spark):
     assert archives.find_captures(directory, folder, one).count() == sum(1 for i in range(200) if i % 7 == 3 and i % 20 == 3)
 
 
+def test_archives_keep_large_ids(spark):
+    rows = [(2**60 + i, "http://a.example/", "same text " * 20) for i in range(3)] + [(None, "http://a.example/", "x")]
+    got = archives.archive_and_read_back(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.refers_to) for r in got if r.page_id) == [(2**60, None), (2**60 + 1, 2**60), (2**60 + 2, 2**60)]
+
+
+def test_repeated_vectors_count_once(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in [0, 50, 50, 1, 1, 2, 2, 3]], "vec_id long, embedding array<double>")
+    rows = vectors.with_vectors(table, "vec_id", F.col("embedding"))
+    got = vectors.largest_inner_products(rows.where("id = 50"), rows, 3).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(1, 3), (2, 2), (3, 1)]
+
+
 def test_archives_of_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert archives.archive_and_read_back(none).count() == 0
