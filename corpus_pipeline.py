@@ -43,9 +43,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     Rows with the same id and text are one document; rows that share only their id are judged each by its text.
     """
-    marked = docs.withColumn("_doc", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
-    kept = simhash.near_duplicates(marked, key="_doc").select(F.col("component").alias("_kept")).distinct()
-    return marked.dropDuplicates(["_doc"]).join(kept, F.col("_doc") == F.col("_kept"), "left_semi").drop("_doc")
+    doc = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    marked = docs.withColumn(doc, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    kept = simhash.near_duplicates(marked, key=doc).select(F.col("component").alias("_kept")).distinct()
+    return marked.dropDuplicates([doc]).join(kept, marked[doc] == kept["_kept"], "left_semi").drop(doc)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
