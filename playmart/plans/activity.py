@@ -258,6 +258,19 @@ def late_play_report(log: DataFrame, delay_ms: int = 4 * 86_400_000) -> DataFram
         F.max(F.when(late, F.col("_seen") - F.col("ts"))).alias("max_lateness_ms"))
 
 
+def plays_cube(log: DataFrame) -> DataFrame:
+    """Plays and distinct listeners by state, level and month, with all subtotals.
+
+    ``totals`` names the columns that a row sums over, which are null there ('' for none); a null state outside
+    them stands for listeners without one.  Plays are counted for each listener first, so the groupings read few rows.
+    """
+    names = ["state", "level", "month"]
+    each = song_plays(log).groupBy(state_of("location").alias("state"), "level", F.date_format(utc_date("ts"), "yyyy-MM").alias("month"),
+                                   "userId").agg(F.count(F.lit(1)).alias("n"))
+    summed = F.concat_ws(",", *[F.when(F.grouping(c) == 1, F.lit(c)) for c in names])
+    return each.cube(*names).agg(summed.alias("totals"), F.sum("n").alias("play_count"), F.count_distinct("userId").alias("listeners"))
+
+
 # --- jobs over the source tables -------------------------------------------------------------
 
 
@@ -291,6 +304,7 @@ retention_by_registration_week_job = _job(retention_by_registration_week)
 paid_conversions_job = _job(paid_conversions)
 peak_concurrent_sessions_job = _job(peak_concurrent_sessions)
 late_play_report_job = _job(late_play_report)
+plays_cube_job = _job(plays_cube)
 
 
 # --- equivalent SQL (DuckDB) over listen_log ---------------------------------------------------
@@ -464,3 +478,11 @@ SELECT l.log_file, count(*) AS plays,
        max(CASE WHEN w.seen IS NOT NULL AND l.ts < w.seen - 345600000 THEN w.seen - l.ts END) AS max_lateness_ms
 FROM listen_log l JOIN w USING (log_file) WHERE l.page = 'NextSong' GROUP BY 1
 """
+
+PLAYS_CUBE_SQL = """
+WITH p AS (SELECT CASE WHEN contains(location, ', ') THEN regexp_extract(location, '.*, (.*)$', 1) END AS state, level,
+                  strftime(epoch_ms(ts), '%Y-%m') AS month, userId FROM listen_log WHERE page = 'NextSong')
+SELECT state, level, month, concat_ws(',', CASE WHEN grouping(state) = 1 THEN 'state' END, CASE WHEN grouping(level) = 1 THEN 'level' END,
+       CASE WHEN grouping(month) = 1 THEN 'month' END), count(*), count(DISTINCT userId)
+FROM p GROUP BY CUBE (state, level, month)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from playmart.functions.time import ms_to_second
 from playmart.operators.quality import audit_primary_key, constraint_report
 from playmart.operators.star import (
     dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, songplay_rows,
-    song_plays,
+    song_plays, star_tables,
 )
 from playmart.plans.star_queries import STAR_SQL
 from playmart.plans.warehouse import Warehouse
-from playmart.specs import ARTISTS, RELATIONSHIPS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.specs import ARTISTS, RELATIONSHIPS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 from playmart.sources.tables import listen_log, song_catalog
 
 
@@ -104,21 +106,18 @@ def enforce_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def audit_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Declared key values held by two or more rows of the given star tables, by name; nothing is rejected.
+
+    Pass a warehouse's stored tables to audit them as they are: only the key columns are read.
+    """
+    return reduce(DataFrame.unionByName, [audit_primary_key(tables[s.name], s.name, s.key[0]) for s in STAR_TABLES])
+
+
 def audit_primary_keys_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Declared key values held by two or more rows in the five star tables; nothing is rejected."""
-    log, cat = _sources(spark, folder)
-    fact = assign_ids(songplay_rows(log, cat), "sp_songplay_id")
-    parts = [
-        audit_primary_key(fact, "songplays", "sp_songplay_id"),
-        audit_primary_key(dim_users(log), "users", "u_user_id"),
-        audit_primary_key(dim_songs(cat), "songs", "s_song_id"),
-        audit_primary_key(dim_artists(cat), "artists", "a_artist_id"),
-        audit_primary_key(dim_time(matched_play_times(log, cat)), "time", "t_start_time"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Repeated keys of the star tables that the log and the catalog define."""
+    tables = star_tables(*_sources(spark, folder), with_ids=False)
+    return audit_primary_keys(tables | {"songplays": tables["songplays"].select(F.monotonically_increasing_id().alias("sp_songplay_id"))})
 
 
 def audit_foreign_keys_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,8 @@ from playmart.sources.events import parse_log_lines, read_path_map, split_parsed
 from playmart.sources.songs import parse_song_files, split_parsed_files
 from playmart.sources.tables import listen_log, listen_log_lines, log_json_paths, song_catalog, song_file_texts
 
+ROWS_PER_BUCKET = 4_000_000  # plays: some hundred megabytes of songplays in a bucket
+
 REJECTED_LINES = "rejected_log_lines"
 REJECTED_FILES = "rejected_song_files"
 
@@ -46,6 +48,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self.buckets = 1  # of each bucketed table, until fit_buckets chooses a number for the data
         self._written: set[str] = set()  # table folders that this object made, so that it may delete them
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
@@ -66,9 +69,31 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def _described(self, name: str, detail: str) -> str:
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where(F.col("col_name") == detail).first()[1]
+
     def _folder(self, name: str) -> str:
         """Where a table's files are."""
-        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()[1]
+        return self._described(name, "Location")
+
+    def _bucketed(self) -> list[TableSpec]:
+        """The specs of the bucketed tables that exist."""
+        return [spec for spec in ALL_TABLES if spec.distkey and self.exists(spec.name)]
+
+    def fit_buckets(self, rows: int) -> None:
+        """Choose the number of buckets for a warehouse with about that many plays.
+
+        Bucketed tables join without a shuffle only if all have the same number.  They are made anew with it while they are
+        empty; once one has rows, the number stays.
+        """
+        tables = self._bucketed()
+        if any(not self.table(spec.name).isEmpty() for spec in tables):
+            return
+        self.buckets = max(1, -(-rows // ROWS_PER_BUCKET))
+        for spec in tables:
+            self.drop(spec.name)
+        for spec in tables:
+            self.create(spec)
 
     def _discard(self, folder: str) -> None:
         """Delete a table folder that is no longer in use, if this object made it."""
@@ -83,7 +108,8 @@ class Warehouse:
             return
         layout = ""
         if spec.distkey:
-            buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+            others = self._bucketed()
+            buckets = self._described(others[0].name, "Num Buckets") if others else self.buckets
             layout = f"CLUSTERED BY ({spec.distkey}) SORTED BY ({', '.join(spec.sortkey)}) INTO {buckets} BUCKETS"
         self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) USING parquet {layout} "
                        f"LOCATION '{self._new_location(spec.name)}'")
@@ -123,7 +149,7 @@ class Warehouse:
                  for c in spec.columns}
         rows = enforce_columns(df.select(*[given[c.name].cast(c.dtype).alias(c.name) for c in spec.columns]), spec)
         if spec.distkey:
-            return rows.hint("rebalance", spec.distkey)
+            return rows.hint("rebalance", int(self._described(spec.name, "Num Buckets")), spec.distkey)
         return rows.sortWithinPartitions(*spec.sortkey)
 
     def append(self, spec: TableSpec, df: DataFrame, table: str | None = None) -> None:
@@ -213,6 +239,7 @@ def stage_songs(wh: Warehouse, song_files: DataFrame) -> None:
 def fill_star(wh: Warehouse, write: Callable[[TableSpec, DataFrame], None]) -> DataFrame:
     """Write the five star tables that the staging tables define, time from all of songplays; count all tables."""
     events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
+    wh.fit_buckets(events.count())
     write(SONGPLAYS, songplay_rows(events, songs))
     write(USERS, dim_users(events))
     write(SONGS, dim_songs(songs))
@@ -351,6 +378,7 @@ def rebuild_star_job(spark: SparkSession, folder: str) -> DataFrame:
 def write_star_layout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star tables bucketed by artist id and sorted; row counts as read back."""
     wh = Warehouse.fresh(spark, "layout")
+    wh.fit_buckets(listen_log(spark, folder).count())
     return write_star_layout(wh, star_tables(listen_log(spark, folder), song_catalog(spark, folder), with_ids=False))
 
 

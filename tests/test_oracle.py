@@ -46,6 +46,7 @@ CASES = [
     ("catalog", "ambiguous_play_matches_job", "AMBIGUOUS_PLAY_MATCHES_SQL", False),
     ("catalog", "normalized_song_match_job", "NORMALIZED_SONG_MATCH_SQL", False),
     ("catalog", "play_length_vs_duration_job", "PLAY_LENGTH_VS_DURATION_SQL", False),
+    ("payouts", "artist_payouts_job", "ARTIST_PAYOUTS_SQL", False),
     ("subscriptions", "churn_warning_signs_job", "CHURN_WARNING_SIGNS_SQL", False),
     ("subscriptions", "subscription_survival_job", "SUBSCRIPTION_SURVIVAL_SQL", False),
 ] + [
@@ -55,7 +56,7 @@ CASES = [
         "plays_by_state", "top_songs_by_state", "user_agent_families", "user_listening_time", "session_summary",
         "sessions_crossing_midnight", "new_users_per_day", "late_log_records", "duplicate_log_records",
         "favorite_artist_per_user", "repeat_listens", "monthly_artist_rank", "retention_by_registration_week",
-        "paid_conversions", "peak_concurrent_sessions", "late_play_report",
+        "paid_conversions", "peak_concurrent_sessions", "late_play_report", "plays_cube",
     ]
 ]
 

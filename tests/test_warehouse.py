@@ -143,3 +143,66 @@ def test_erasing_a_listener_leaves_no_file_with_their_rows(spark):
     stored = files.parquet(*[f"{wh.location}/{name}" for name in ("staging_events", "songplays", "users")])
     assert stored.where("userId = '49' or sp_user_id = 49 or u_user_id = 49").count() == 0
     assert {r.removed_rows for r in w.erase_listener(wh, 49).collect()} == {0}
+
+
+def test_buckets_follow_the_data(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+
+    def files(wh, name):
+        return len(wh.table(name).inputFiles())
+
+    small = w.Warehouse.fresh(spark, "t_small")
+    small.reset()
+    small.append(w.STAGING_EVENTS, listen_log(spark, folder))
+    small.append(w.STAGING_SONGS, spark.read.parquet(f"{folder}/song_catalog.parquet"))
+    w.fill_star(small, small.append)
+    assert [files(small, name) for name in ("songplays", "songs", "artists")] == [1, 1, 1]
+    monkeypatch.setattr(w, "ROWS_PER_BUCKET", 500)
+    w.rebuild_star(small)
+    assert files(small, "songs") == 1  # filled tables keep their number
+    large = w.Warehouse.fresh(spark, "t_large")
+    large.append(w.STAGING_EVENTS, small.table("staging_events"))
+    large.append(w.STAGING_SONGS, small.table("staging_songs"))
+    w.fill_star(large, large.append)
+    assert large._described("songs", "Num Buckets") == str(-(-large.table("staging_events").count() // 500))
+    assert _counts(large.counts(["songplays", "songs", "artists"])) == _counts(small.counts(["songplays", "songs", "artists"]))
+
+
+def test_stored_tables_are_audited_for_repeated_keys(spark):
+    from playmart.plans.star_jobs import audit_primary_keys
+
+    wh = w.Warehouse.fresh(spark, "t_audit")
+    wh.append(w.STAGING_EVENTS, staging_events(spark))
+    wh.append(w.STAGING_SONGS, staging_songs(spark))
+    w.fill_star(wh, wh.append)
+    wh.append(w.TIME, wh.table("time").limit(1))
+    found = {(r.table_name, r.key_value, r.row_count) for r in audit_primary_keys({t.name: wh.table(t.name) for t in w.STAR_TABLES}).collect()}
+    assert sorted(t for t, _, _ in found) == ["artists", "time", "users"] and all(n == 2 for _, _, n in found)
+
+
+def test_previews_show_rows_of_their_table(spark, data_dir):
+    from playmart.operators.star import star_tables as build
+
+    folder = f"{data_dir}/sf0.001"
+    log, songs = listen_log(spark, folder).drop("log_file"), spark.read.parquet(f"{folder}/song_catalog.parquet").drop("song_file")
+    shown = {}
+    for r in w.table_preview_job(spark, folder).collect():
+        shown.setdefault(r.table_name, []).append(r.row)
+    tables = {"staging_events": log, "staging_songs": songs, **build(log, songs, with_ids=False)}
+    assert shown.keys() == tables.keys()
+    for name, table in tables.items():
+        rows = {r[0] for r in table.select(F.to_json(F.struct("*"))).collect()}
+        assert len(shown[name]) == min(10, table.count()) and rows.issuperset(shown[name])
+
+
+def test_every_line_is_accounted_for(spark, data_dir):
+    from playmart.plans.reconcile import reconcile_load_job
+
+    folder = f"{data_dir}/sf0.001"
+    found = reconcile_load_job(spark, folder).collect()
+    lines = spark.read.parquet(f"{folder}/listen_log_lines.parquet")
+    assert {r.log_file: r.lines for r in found} == {r[0]: r[1] for r in lines.groupBy("log_file").count().collect()}
+    assert all(r.lines == r.staged + r.rejected and r.matched_plays <= r.plays <= r.staged for r in found)
+    loaded = _counts(w.run_etl_job(spark, folder))
+    assert sum(r.staged for r in found) == loaded["staging_events"]
+    assert sum(r.songplays_rows for r in found) == loaded["songplays"] > 0
