@@ -120,9 +120,14 @@ def blocks_of(source: str | None) -> list[Block]:
     return without_asides(found, around)
 
 
+def number(text: str) -> int:
+    """A text's hash as a signed 64-bit number."""
+    return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
+
+
 def page_nodes(source: Column) -> Column:
     """Each block's place in the page's tree: its path, the layout of that path in this page, and its text, as hashes."""
-    @F.pandas_udf("array<struct<path: string, layout: string, text: long, declared: boolean, size: int>>")
+    @F.pandas_udf("array<struct<path: long, layout: long, text: long, declared: boolean, size: int>>")
     def nodes(pages: pd.Series) -> pd.Series:
         out = []
         for page in pages:
@@ -132,7 +137,7 @@ def page_nodes(source: Column) -> Column:
                 layouts[b.path].append(b.tag)
             # A heading is one with the text under it, so "Ingredients" above different lists is no repeated text.
             texts = [b.text + after.text if b.tag in HEADINGS else b.text for b, after in zip(blocks, [*blocks[1:], *blocks[-1:]])]
-            out.append([(b.path, " ".join(dict.fromkeys(layouts[b.path])), xxhash.xxh64_intdigest(text.encode()) - (1 << 63), b.declared, len(b.text))
+            out.append([(number(b.path), number(" ".join(dict.fromkeys(layouts[b.path]))), number(text), b.declared, len(b.text))
                         for b, text in zip(blocks, texts)])
         return pd.Series(out, index=pages.index, dtype=object)
 
@@ -140,10 +145,10 @@ def page_nodes(source: Column) -> Column:
 
 
 def page_texts(source: Column) -> Column:
-    """The texts of a page's blocks, in order."""
-    @F.pandas_udf("array<string>")
+    """The texts of a page's blocks, in order and each on a line of its own."""
+    @F.pandas_udf("string")
     def texts(pages: pd.Series) -> pd.Series:
-        return pd.Series([[b.text for b in blocks_of(page)] for page in pages], index=pages.index, dtype=object)
+        return pd.Series(["\n".join(b.text for b in blocks_of(page)) for page in pages], index=pages.index, dtype=object)
 
     return texts(source)
 
@@ -163,9 +168,9 @@ def repeated_main_texts(pages: DataFrame, least: float) -> DataFrame:
 
 def unimportant_blocks(pages: DataFrame, least: float = 0.3, style_share: float = 0.2, least_pages: int = 4,
                        most_removed: float = 0.9) -> DataFrame:
-    """(page_id, page_hash, places): the blocks whose branch of their host's merged tree has low importance.
+    """(host, page_hash, places): the blocks whose branch of their host's merged tree has low importance.
 
-    All pages of a host (columns page_id, page_hash, host, nodes) are merged into one tree, equal pages as one.  A text
+    All pages of a host (columns host, page_hash, nodes) are merged into one tree, equal pages as one.  A text
     on a share p of a node's pages tells -log2(p) bits, at most 1: 0 if all pages have it, and 1 if no more than half do,
     however large the host is.  A block's importance mixes that with the entropy of its node's layouts, to the base of
     the number of pages.  A block goes if it has less than ``least`` and its node is on ``least_pages`` pages.
@@ -189,10 +194,9 @@ def unimportant_blocks(pages: DataFrame, least: float = 0.3, style_share: float
     low = low.unionByName(repeated_main_texts(once, least))
     blocks = once.select("host", "page_hash", F.aggregate("nodes", F.lit(0), lambda n, x: n + x["size"]).alias("all"),
                          F.posexplode("nodes").alias("place", "n")).select("host", "page_hash", "all", "place", "n.*")
-    places = blocks.join(low, [*node, "text", "declared"], "left_semi").groupBy("host", "page_hash").agg(
+    return blocks.join(low, [*node, "text", "declared"], "left_semi").groupBy("host", "page_hash").agg(
         F.collect_set("place").alias("places"), F.sum("size").alias("removed"), F.first("all").alias("all")).where(
         F.col("removed") <= F.col("all") * most_removed).select("host", "page_hash", "places")
-    return pages.select("page_id", "page_hash", "host").join(places, ["host", "page_hash"]).select("page_id", "page_hash", "places").distinct()
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -204,11 +208,10 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", sour
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(source).alias("source"),
                         F.xxhash64(source).alias("page_hash"))
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1))
-    low = unimportant_blocks(rows.select("page_id", "page_hash", host.alias("host"), page_nodes(F.col("source")).alias("nodes")))
-    low = low.select(F.col("page_id").alias("_id"), F.col("page_hash").alias("_hash"), "places")
-    blocks = rows.select("page_id", "url", "page_hash", page_texts(F.col("source")).alias("texts"))
-    kept = F.when(F.col("places").isNull(), F.col("texts")).otherwise(
-        F.filter("texts", lambda text, place: ~F.array_contains("places", place)))
-    return blocks.join(low, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("page_hash") == F.col("_hash")), "left").select(
-        F.col("page_id").alias(page_id), F.col("url").alias(url), F.array_join(kept, "\n\n").alias("text"))
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)).alias("host")
+    low = unimportant_blocks(rows.select(host, "page_hash", page_nodes(F.col("source")).alias("nodes")))
+    blocks = rows.select("page_id", "url", host, "page_hash", page_texts(F.col("source")).alias("texts"))
+    important = F.filter(F.split("texts", "\n"), lambda text, place: ~F.array_contains("places", place))
+    text = F.when(F.col("places").isNull(), F.replace("texts", F.lit("\n"), F.lit("\n\n"))).otherwise(F.array_join(important, "\n\n"))
+    return blocks.join(low, ["host", "page_hash"], "left").select(
+        F.col("page_id").alias(page_id), F.col("url").alias(url), text.alias("text"))
