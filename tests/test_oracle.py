@@ -46,6 +46,7 @@ CASES = [
     ("catalog", "ambiguous_play_matches_job", "AMBIGUOUS_PLAY_MATCHES_SQL", False),
     ("catalog", "normalized_song_match_job", "NORMALIZED_SONG_MATCH_SQL", False),
     ("catalog", "play_length_vs_duration_job", "PLAY_LENGTH_VS_DURATION_SQL", False),
+    ("bursts", "plays_during_error_bursts_job", "PLAYS_DURING_ERROR_BURSTS_SQL", False),
     ("payouts", "artist_payouts_job", "ARTIST_PAYOUTS_SQL", False),
     ("subscriptions", "churn_warning_signs_job", "CHURN_WARNING_SIGNS_SQL", False),
     ("subscriptions", "subscription_survival_job", "SUBSCRIPTION_SURVIVAL_SQL", False),
