@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TILE_QUERIES, TILE_ROWS = 1024, 4096  # a tile of scores takes 32 MB
+TOP_LIST = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("shard", pa.int32())])
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
@@ -33,33 +36,52 @@ def take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero((above | equal & (np.cumsum(equal, axis=1) <= room)) & (scores > -np.inf))
 
 
-def search_tiles(queries: DataFrame, rows: DataFrame, tile: Callable[[pa.Table, pa.Table], np.ndarray], k: int,
-                 query_rows: int = 1024, shard_rows: int = 4096, fan_in: int = 32) -> DataFrame:
-    """Each query's k best rows, where ``tile`` scores one block of queries (rows) against one shard (columns).
+def best_of_tiles(block: pa.Table, shard: pa.Table, tile: Callable[[pa.Table, pa.Table], np.ndarray], k: int) -> pa.Table:
+    """Each query's k best rows of a shard as (query_id, vec_id, score), from one tile of scores after the other."""
+    shard = shard.sort_by("id")
+    queries, rows = block["id"].to_numpy(), shard["id"].to_numpy()
+    found = []
+    for i in range(0, len(queries), TILE_QUERIES):
+        best = np.empty(0, int), np.empty(0, int), np.empty(0)
+        for j in range(0, len(rows), TILE_ROWS):
+            scores = tile(block.slice(i, TILE_QUERIES), shard.slice(j, TILE_ROWS))
+            scores[queries[i:i + TILE_QUERIES, None] == rows[j:j + TILE_ROWS]] = -np.inf
+            x, y = take_best(scores, k)
+            x, y, score = (np.concatenate(both) for both in zip(best, (x + i, y + j, scores[x, y])))
+            order = np.lexsort((y, -score, x))
+            x, y, score = x[order], y[order], score[order]
+            kept = np.arange(len(x)) - np.searchsorted(x, x) < k
+            best = x[kept], y[kept], score[kept]
+        found.append(best)
+    x, y, score = (np.concatenate(parts) for parts in zip(*found))
+    return pa.table({"query_id": queries[x], "vec_id": rows[y], "score": score})
 
-    Both tables hold (id, vector, ...).  Blocks and shards have about the given sizes whatever the tables'
-    sizes, so a tile's memory is bounded, and only its k best of each query leave it.  The shards' top lists
-    are merged up to ``fan_in`` at a time.  Ties go to the smaller id, a row with a query's own id is no
-    candidate for it, and vectors of different lengths never meet.  Returns (query_id, rank, vec_id, score).
+
+def search_tiles(queries: DataFrame, rows: DataFrame, tile: Callable[[pa.Table, pa.Table], np.ndarray], k: int,
+                 query_rows: int = 32768, shard_rows: int = 65536, fan_in: int = 32) -> DataFrame:
+    """Each query's k best rows, where ``tile`` scores some queries (rows) against some candidates (columns).
+
+    Both tables hold (id, vector, ...).  A task gets one block of queries and one shard, of about the given sizes at most
+    whatever the tables' sizes, and goes through them in tiles, so its memory is bounded.  Every row travels once for each
+    block and every query once for each shard; large blocks and shards keep these copies few.  Tables too small to
+    occupy the cluster that way are cut into more shards.  Only the k best of each query leave a task, and the shards' top
+    lists are merged up to ``fan_in`` at a time.  Ties go to the smaller id, a row with a query's own id is no candidate
+    for it, and vectors of different lengths never meet.  Returns (query_id, rank, vec_id, score).
     """
+    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, -(-queries.count() // query_rows))
-    shards = max(1, -(-rows.count() // shard_rows))
+    shards = max(1, -(-n_rows // shard_rows), min(cores, -(-n_rows // TILE_ROWS)))
     keys = ["size", "block", "shard"]
     left = queries.select("*", F.size("vector").alias("size"), F.expr(f"cast(pmod(xxhash64(id), {blocks}) as int)").alias("block"),
                           F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     right = rows.select(*[F.col(c).alias(c) for c in rows.columns], F.size("vector").alias("size"), F.expr(f"cast(pmod(xxhash64(id), {shards}) as int)").alias("shard"),
                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
-    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
-        x = y = np.empty(0, int)
-        scores = np.empty((0, 0))
-        if len(block) and len(shard):
-            shard = shard.sort_by("id")
-            scores = tile(block, shard)
-            scores[block["id"].to_numpy()[:, None] == shard["id"].to_numpy()] = -np.inf
-            x, y = take_best(scores, k)
-        return pa.table({"query_id": block["id"].to_numpy()[x], "vec_id": shard["id"].to_numpy()[y], "score": scores[x, y],
-                         "shard": np.full(len(x), shard["shard"][0].as_py() if len(x) else 0, np.int32)})
+    def meet(key: tuple[pa.Scalar, ...], block: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(block) or not len(shard):
+            return pa.table({"query_id": [], "vec_id": [], "score": [], "shard": []}, schema=TOP_LIST)
+        best = best_of_tiles(block, shard, tile, k)
+        return best.append_column("shard", pa.array(np.full(len(best), key[2].as_py(), np.int32)))
 
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
         meet, "query_id long, vec_id long, score double, shard int")

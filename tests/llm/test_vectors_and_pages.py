@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,27 @@ def test_exact_search(embeddings):
         assert got[got["query_id"] == q]["vec_id"].tolist() == best(scores, ids, 5)
 
 
+@pytest.mark.parametrize("codes", [False, True])
+def test_top_lists_of_many_tiles(monkeypatch, codes):
+    monkeypatch.setattr(vectors, "TILE_QUERIES", 3)
+    monkeypatch.setattr(vectors, "TILE_ROWS", 7)
+    rng = np.random.default_rng(8)
+    found = rng.integers(-2, 3, (60, 4)).astype(float) + 0.5  # many ties
+    ids = rng.permutation(60) * 10
+    units = found / np.linalg.norm(found, axis=1, keepdims=True) if codes else found
+    turned = units @ vectors.rotation(4)
+    table = pa.table({"id": ids, "vector": found.tolist(), "fit": np.abs(turned).sum(axis=1) / 2,
+                      "code": [bits.tobytes() for bits in np.packbits(turned > 0, axis=1)]})
+    tile = vectors.cosine_tile(4, 9.0) if codes else lambda a, b: vectors.matrix(a, "vector") @ vectors.matrix(b, "vector").T
+    got = vectors.best_of_tiles(table.slice(0, 11), table, tile, 4).to_pandas()
+    for q in range(11):
+        scores = units @ units[q]
+        scores[q] = -np.inf
+        mine = got[got["query_id"] == ids[q]]
+        assert np.allclose(mine["score"], np.sort(scores)[::-1][:4])
+        assert codes or mine["vec_id"].tolist() == best(scores, ids, 4)
+
+
 def test_one_bit_search_finds_the_nearest(embeddings):
     found, table = embeddings
     rows = vectors.with_vectors(table, "vec_id", F.col("embedding"))
