@@ -38,10 +38,14 @@ class Pieces:
     def restores(self, ids: np.ndarray, text: str, head: bool) -> bool:
         return self.decode(ids.tolist(), head) == text
 
+    def ends(self, ids: np.ndarray, head: bool, entry: int) -> np.ndarray:
+        """Where the pieces of the text from ``entry`` end."""
+        return np.cumsum(self.lengths[ids]) + entry - int(head)  # the first piece starts with an added space
+
     def path(self, text: str, head: bool, entry: int, length: int) -> tuple[np.ndarray, int]:
         """The pieces from ``entry`` up to the first boundary at or after ``length``, and how far that is beyond it."""
         ids = self.encode(text[entry:], head)
-        ends = np.cumsum(self.lengths[ids]) + entry - int(head)  # the first piece starts with an added space
+        ends = self.ends(ids, head, entry)
         beyond = ends[ends >= length]
         if not len(beyond):
             return ids, 0
@@ -59,10 +63,19 @@ def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def transfer(pieces: Pieces, head: bool, length: int, text: str) -> np.ndarray:
-    """A chunk's matrix: 0 where the encoding from one boundary state leads to another, else minus infinity."""
+    """A chunk's matrix: 0 where the encoding from one boundary state leads to another, else minus infinity.
+
+    After a boundary that they share, the encodings from two states are the same.  So the whole chunk is encoded from the
+    first state, and from the others only up to where they meet that encoding, which is soon.
+    """
     matrix = np.full((STATES, STATES), -np.inf)
-    for entry in range(1 if head else min(STATES, length)):
-        matrix[entry, pieces.path(text, head, entry, length)[1]] = 0.0
+    first, beyond = pieces.path(text, head, 0, length)
+    matrix[0, beyond] = 0.0
+    known = pieces.ends(first, head, 0)
+    for entry in range(1, 0 if head else min(STATES, length)):
+        near = pieces.ends(pieces.encode(text[entry:entry + 2 * AHEAD], head), head, entry)
+        meets = np.isin(near[near <= min(entry + AHEAD, length)], known).any()
+        matrix[entry, beyond if meets else pieces.path(text, head, entry, length)[1]] = 0.0
     return matrix
 
 
@@ -76,7 +89,7 @@ def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str
     are multiplied along the document, which fixes every chunk's first boundary, and each chunk is then
     encoded by itself from there.  That is exact because in BPE the pieces after any boundary are the
     encoding of the text after it.  The model must not normalize texts.  A null
-    or empty text has one chunk without ids.
+    or empty text has one chunk without ids.  Repeated rows have their chunks once for each row.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(text).alias("text_hash"))
 
@@ -114,15 +127,16 @@ def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str
             yield pd.DataFrame(found, columns=["ids", "restored"])
 
     short = rows.where(F.length("text") <= chunk).select("key", "text_hash", F.lit(0).alias("chunk"), whole("text").alias("found"))
-    parts = rows.where(F.length("text") > chunk).distinct().select(
-        "key", "text_hash", F.posexplode(cut("text")).alias("chunk", "part")).select("key", "text_hash", "chunk", "part.*").repartition(
-        "key", "text_hash", "chunk")
+    giant = rows.where(F.length("text") > chunk).groupBy("key", "text", "text_hash").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    parts = giant.select("key", "text_hash", "copies", F.posexplode(cut("text")).alias("chunk", "part")).select(
+        "key", "text_hash", "copies", "chunk", "part.*").repartition("key", "text_hash", "chunk")
     kind = dict(rows.dtypes)["key"]
     known = parts.select("key", "text_hash", "chunk", transfers("head", "length", "text").alias("matrix")).groupBy(
         "key", "text_hash").applyInPandas(entries, f"key {kind}, text_hash long, chunk int, entry int")
     known = known.select(*[F.col(c).alias(f"_{c}") for c in known.columns])
     same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_text_hash")) & (F.col("chunk") == F.col("_chunk"))
-    long = parts.join(known, same).select("key", "text_hash", "chunk", follow("head", "length", "text", "_entry").alias("found"))
+    long = parts.join(known, same).select("key", "text_hash", "chunk", follow("head", "length", "text", "_entry").alias("found"), "copies")
+    long = long.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "_copy")
     return short.unionByName(long).select(F.col("key").alias(key), "text_hash", "chunk", "found.*")
 
 

@@ -166,6 +166,13 @@ def test_chunked_encoding_equals_the_undivided_one(spark):
         assert "".join(held["part"]) == (text or "") and held["restored"].all()
 
 
+def test_repeated_texts_are_encoded_for_each_row(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.createDataFrame([(1, "short")] * 2 + [(2, "longer than a chunk " * 20)] * 3, "doc_id long, text string")
+    found = sentencepiece.encode_documents(docs, model, chunk=150).groupBy("doc_id", "chunk").count().collect()
+    assert {(r.doc_id, r.chunk): r["count"] for r in found} == {(1, 0): 2, (2, 0): 3, (2, 1): 3, (2, 2): 3}
+
+
 @pytest.mark.parametrize("job", [jobs.identify_languages, jobs.group_near_duplicates, jobs.scan_licenses, jobs.score_toxicity])
 def test_jobs_keep_every_document(spark, data_dir, job):
     folder = f"{data_dir}/sf0.001"
