@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from playmart.session import scratch_root
 
 
+PARTS = 32  # a node's neighbours are dealt to as many tasks
+
+
 def _move_to_least(pairs: DataFrame, keep_larger: bool) -> DataFrame:
-    """One star step over (node, other): link others, and in the small step the node, to the node's least neighbour."""
-    least = pairs.groupBy("node").agg(F.min("other").alias("_least")).select(
-        F.col("node").alias("_node"), F.least("_node", "_least").alias("parent"))
-    joined = pairs.join(least, F.col("node") == F.col("_node"))
+    """One star step over (node, other): link others, and in the small step the node, to the node's least neighbour.
+
+    A node's least neighbour is copied only to the parts that hold some of its neighbours.
+    """
+    dealt = pairs.withColumn("part", F.pmod(F.hash("other"), F.lit(PARTS)))
+    held = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("_parts", part) == 1)
+    least = dealt.groupBy("node").agg(F.min("other").alias("_least"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("_parts")).select(
+        F.col("node").alias("_node"), F.least("node", "_least").alias("parent"), F.explode(held).alias("_part"))
+    joined = dealt.join(least, (F.col("node") == F.col("_node")) & (F.col("part") == F.col("_part")))
     if keep_larger:
         moved = joined.where(F.col("other") > F.col("node")).select(F.col("other").alias("child"), "parent")
     else:
@@ -29,8 +37,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each round moves every node's larger neighbours, then its smaller ones, to its least neighbour.
     The graph turns into stars around the smallest nodes after a number of rounds that grows with
     the logarithm of the number of nodes, also on long chains; rounds go on until nothing changes.
-    Minima are combined before each shuffle, and a node with very many neighbours is only ever the
-    splittable side of a join.  Each round's links are checkpointed in the shared folder.
+    Minima are combined before each shuffle, and a node with very many neighbours is dealt to many
+    tasks.  Each round's links are checkpointed in the shared folder.
     """
     scratch_root(nodes.sparkSession)
     links = edges.where(F.col("a") != F.col("b")).select(

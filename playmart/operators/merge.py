@@ -7,7 +7,7 @@ any order, or one batch twice, gives the table the rule gives for all input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import whole_int
@@ -18,12 +18,12 @@ USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "update
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration", "song_file"]
 
 
-def user_candidates(log: DataFrame) -> DataFrame:
-    """Play rows with a whole-number user id, shaped as users-table rows."""
+def user_candidates(log: DataFrame, *more: Column) -> DataFrame:
+    """Play rows with a whole-number user id, shaped as users-table rows, with ``more`` columns of the log."""
     uid = whole_int("userId")
     return song_plays(log).where(uid.isNotNull()).select(
         uid.alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-        "gender", "level", ms_to_timestamp("ts").alias("updated_at"))
+        "gender", "level", ms_to_timestamp("ts").alias("updated_at"), *more)
 
 
 def latest_users(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.merge import merge_songs, merge_users, user_candidates
 from playmart.plans.warehouse import Warehouse
+from playmart.session import new_folder
 from playmart.sources.tables import listen_log, song_catalog
 
 
@@ -24,13 +25,17 @@ def _batches(df: DataFrame, key) -> list[DataFrame]:
 
 
 def merge_users_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the log into a users table month by month, newest month first and one month twice."""
-    log = listen_log(spark, folder)
+    """Upsert the log into a users table month by month, newest month first and one month twice.
+
+    The log is read once, to store what it says about listeners by month; each upsert reads its own month.
+    """
     wh = Warehouse.fresh(spark, "users_merge")
-    month = F.substring(F.regexp_extract("log_file", r"(\d{4}-\d{2})-\d{2}-events", 1), 1, 7)
-    batches = _batches(log, month)[::-1]
+    month = F.regexp_extract("log_file", r"(\d{4}-\d{2})-\d{2}-events", 1).alias("month")
+    arrived = new_folder(spark, "users-by-month")
+    user_candidates(listen_log(spark, folder), month).write.partitionBy("month").parquet(arrived)
+    batches = _batches(spark.read.parquet(arrived), F.col("month"))[::-1]
     for b in batches + batches[:1]:
-        merge_into(wh, "users", user_candidates(b), merge_users)
+        merge_into(wh, "users", b, merge_users)
     return wh.table("users")
 
 

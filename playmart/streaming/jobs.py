@@ -51,40 +51,44 @@ def _state(spark: SparkSession, work: str, name: str, schema: str, batch_id: int
     return read_output(spark, work, name, schema).where(F.col("batch_id") == last).drop("batch_id")
 
 
+def _final_and_open(spark: SparkSession, work: str, final: str, still_open: str, schema: str) -> DataFrame:
+    """What all batches finished, and what was still open after the last one."""
+    done = read_output(spark, work, final, schema).drop("batch_id")
+    last = _state(spark, work, still_open, schema, 1 << 62)
+    return done if last is None else done.unionByName(last)
+
+
 def stream_plays_per_minute(spark: SparkSession, landing: str, work: str,
                             delay_ms: int = ALLOWED_DELAY_MS) -> DataFrame:
-    """Plays per UTC minute of event time; late plays dropped; windows also emitted once final.
+    """Plays per UTC minute of event time; late plays dropped.
 
-    A minute is final once the lateness threshold passes its end; such minutes
-    are written to ``final_minutes`` in the batch that closes them.  Returns the
-    counts after all landed files.
+    A minute is final once the lateness threshold passes its end; it is then
+    written to ``final_minutes``.  Between batches only the open minutes are
+    kept.  Returns the counts after all landed files.
     """
+    schema = "minute long, plays long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         seen = max_seen(spark, work, batch_id)
         plays = on_time(batch, seen, delay_ms).where(F.col("page") == NEXT_SONG)
         minute = F.col("ts") - F.pmod(F.col("ts"), F.lit(MINUTE_MS))
-        write_batch(plays.groupBy(minute.alias("minute")).agg(F.count(F.lit(1)).alias("plays")),
-                    work, "minute_counts", batch_id)
-        now = batch.agg(F.max("ts")).first()[0]
-        if now is not None:
-            old_cut = None if seen is None else seen - delay_ms
-            new_cut = max(now, seen or now) - delay_ms
-            counts = read_output(spark, work, "minute_counts", "minute long, plays long").where(
-                F.col("batch_id") <= batch_id)
-            closing = counts.where(F.col("minute") + MINUTE_MS <= new_cut)
-            if old_cut is not None:
-                closing = closing.where(F.col("minute") + MINUTE_MS > old_cut)
-            write_batch(closing.groupBy("minute").agg(F.sum("plays").alias("plays")), work, "final_minutes",
-                        batch_id)
+        counts = plays.groupBy(minute.alias("minute")).agg(F.count(F.lit(1)).alias("plays"))
+        previous = _state(spark, work, "open_minutes", schema, batch_id)
+        if previous is not None:
+            counts = previous.unionByName(counts).groupBy("minute").agg(F.sum("plays").alias("plays"))
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        known = [x for x in (batch.agg(F.max("ts")).first()[0], seen) if x is not None]
+        done = (F.col("minute") + MINUTE_MS <= F.lit(max(known) - delay_ms)) if known else F.lit(False)
+        write_batch(counts.where(done), work, "final_minutes", batch_id)
+        write_batch(counts.where(~done), work, "open_minutes", batch_id)
         record_progress(batch, work, batch_id)
+        counts.unpersist()
         batch.unpersist()
 
     run_until_caught_up(landed_files(spark, landing, LOG_SCHEMA), handle, f"{work}/checkpoint")
-    counts = read_output(spark, work, "minute_counts", "minute long, plays long")
-    return counts.groupBy("minute").agg(F.sum("plays").alias("play_count")).select(
-        ms_to_timestamp("minute").alias("window_start"), "play_count")
+    return _final_and_open(spark, work, "final_minutes", "open_minutes", schema).select(
+        ms_to_timestamp("minute").alias("window_start"), F.col("plays").alias("play_count"))
 
 
 def merge_session_pieces(pieces: DataFrame, gap_ms: int) -> DataFrame:
@@ -126,11 +130,7 @@ def stream_session_windows(spark: SparkSession, landing: str, work: str, gap_ms:
         batch.unpersist()
 
     run_until_caught_up(landed_files(spark, landing, LOG_SCHEMA), handle, f"{work}/checkpoint")
-    final = read_output(spark, work, "final_sessions", piece_schema).drop("batch_id")
-    last = _last_batch_before(spark, work, 1 << 62)
-    open_now = read_output(spark, work, "open_sessions", piece_schema).where(F.col("batch_id") == last).drop(
-        "batch_id")
-    out = final.unionByName(open_now)
+    out = _final_and_open(spark, work, "final_sessions", "open_sessions", piece_schema)
     return out.select(F.col("userId").alias("user_id"), ms_to_timestamp("session_start").alias("session_start"),
                       ms_to_timestamp("session_end").alias("session_end"), "events")
 

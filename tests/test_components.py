@@ -2,7 +2,7 @@
 
 import random
 
-from playmart.operators.components import connected_components
+from playmart.operators.components import _move_to_least, connected_components
 
 
 def _expected(nodes, edges):
@@ -39,5 +39,13 @@ def test_random_graph_with_hub_loops_and_repeats(spark):
     assert _labels(spark, range(400), edges) == _expected(range(400), edges)
 
 
+def test_neighbours_of_a_hub_are_dealt_to_many_parts(spark):
+    pairs = spark.range(1, 2001).selectExpr("0L AS node", "id AS other")
+    moved = _move_to_least(pairs, keep_larger=True)
+    assert {(r.child, r.parent) for r in moved.collect()} == {(n, 0) for n in range(1, 2001)}
+    plan = moved._jdf.queryExecution().toString()
+    assert "Join" in plan and "part#" in plan.split("Join", 1)[1].split("\n", 1)[0]
+
+
 def test_no_edges(spark):
     assert _labels(spark, range(3), []) == {0: 0, 1: 1, 2: 2}
