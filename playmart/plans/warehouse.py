@@ -437,10 +437,9 @@ def export_songplays_by_month_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def deduplicate_staging_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the log with its file names, then remove exact repeats twice; the rows left."""
+    """Stage the log with its file names, then remove exact repeats; the rows left."""
     wh = Warehouse.fresh(spark, "dedup")
     wh.swap("staging_events_with_file", listen_log(spark, folder))
-    deduplicate_table(wh, "staging_events_with_file")
     return deduplicate_table(wh, "staging_events_with_file")
 
 

@@ -206,3 +206,11 @@ def test_every_line_is_accounted_for(spark, data_dir):
     loaded = _counts(w.run_etl_job(spark, folder))
     assert sum(r.staged for r in found) == loaded["staging_events"]
     assert sum(r.songplays_rows for r in found) == loaded["songplays"] > 0
+
+
+def test_removing_repeats_again_changes_nothing(spark):
+    wh = w.Warehouse.fresh(spark, "repeats")
+    wh.swap("events", spark.createDataFrame([(1, None), (1, None), (1, "a"), (2, "a"), (2, "a")], "n int, page string"))
+    for _ in range(2):
+        left = w.deduplicate_table(wh, "events").collect()
+        assert sorted(map(tuple, left), key=str) == [(1, "a"), (1, None), (2, "a")]
