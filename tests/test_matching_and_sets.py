@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.fuzzy import with_parts, with_possible_parts
+from playmart.operators.fuzzy import letter_mask, near_pairs, with_parts, with_possible_parts
 from playmart.plans import changes, matching, sketches, song_sets
 
 
@@ -31,6 +31,18 @@ def test_all_texts_within_the_errors_share_a_part(spark, errors):
     assert {(a, b) for a in texts for b in texts if edits(a, b) <= errors} <= met
 
 
+def test_near_pairs_are_all_found_and_frequent_parts_bring_few_together(spark):
+    rng = random.Random(5)
+    texts = sorted({("".join(rng.choices("ab", k=rng.randrange(0, 6))), "".join(rng.choices("abé", k=rng.randrange(0, 7)))) for _ in range(250)})
+    names = [("midnight", "the " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12))) for _ in range(400)]  # made up
+    for rows, most in ((texts, None), (names, 1600)):
+        left = spark.createDataFrame([(i, letter_mask(a + b), a, b) for i, (a, b) in enumerate(rows)], "i long, m long, a string, b string")
+        met = [tuple(r) for r in near_pairs(left, left.toDF("j", "n", "c", "d"), 3).collect()]
+        near = {(i, j) for i, (a, b) in enumerate(rows) for j, (c, d) in enumerate(rows)
+                if abs(len(b) - len(d)) <= 3 and (i == j or most is None) and edits(a, c) + edits(b, d) <= 3}
+        assert near <= set(met) and len(met) == len(set(met)) and (most is None or len(met) < most)
+
+
 def test_fuzzy_song_match(spark):
     catalog = [("Midnight Río", "Ana Vale"), ("Midnight Rio", "Ana Vale"), ("Dawn", "Cy"), ("Dusk", "Cy"), (None, "Cy"), ("Long Way Home", "The Pines")]
     logged = ["Midnight Rxo|Ana Vale"] * 3 + ["  DAWN |cy", "Dxwn|Cy", "dawm|Cy", "DAWM |cy", "Duwk|C", "Long Way Hom|Pines", "Lonk Wai Home|The Pine", "zzz|Cy"]
