@@ -29,3 +29,12 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, deal_by: str, ho
     copies = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     dealt = rows.withColumn("_part", F.pmod(F.hash(deal_by), F.lit(parts)))
     return dealt.join(copies, [key, "_part"], how).drop("_part")
+
+
+def meet_whole_rows(rows: DataFrame) -> DataFrame:
+    """Bring equal rows together before they are counted or reduced to one.
+
+    An aggregation by all columns would else first keep every row of an input file's split in memory, though few
+    rows repeat.  After this, a task only holds its share of the shuffled rows.
+    """
+    return rows.repartition(*rows.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import agent_family, state_of
 from playmart.functions.time import file_date, monday_of, ms_to_timestamp, utc_date, weekday_sunday0
-from playmart.operators.partitioning import join_per_key
+from playmart.operators.partitioning import join_per_key, meet_whole_rows
 from playmart.operators.star import NEXT_SONG, song_plays
 from playmart.sources.tables import listen_log
 
@@ -148,7 +148,7 @@ def late_log_records(log: DataFrame) -> DataFrame:
 
 def duplicate_log_records(log: DataFrame) -> DataFrame:
     """Per daily file: rows, distinct rows (all columns, nulls equal) and repeated rows."""
-    groups = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = meet_whole_rows(log).groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
     out = groups.groupBy("log_file").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return out.withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
 

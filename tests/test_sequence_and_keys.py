@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.keys import assign_ids
 from playmart.operators.sequence import gap_sessions, neighbor_row
+from playmart.plans.activity import duplicate_log_records
 
 
 def _events(spark, n=3000, seed=7):
@@ -63,3 +64,13 @@ def test_assign_ids_are_consecutive_and_unique(spark):
     ids = sorted(r.id for r in out.collect())
     assert ids == list(range(10, 10 + len(rows)))
     assert out.count() == len(rows)
+
+
+def test_whole_rows_meet_before_they_are_kept_in_memory(spark):
+    """Reading a file keeps no table of its rows: nothing is aggregated before rows are shuffled by all columns."""
+    rows = spark.createDataFrame([("a", 1, 0.0), ("a", 1, -0.0), (None, 1, float("nan")), (None, 1, float("nan")), ("b", None, None)],
+                                 "log_file string, n int, x double")
+    counted = duplicate_log_records(rows)
+    assert {tuple(r) for r in counted.collect()} == {("a", 2, 1, 1), (None, 2, 1, 1), ("b", 1, 1, 0)}
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.index("REPARTITION_BY_COL"):] and plan.count("REPARTITION_BY_COL") == 1
