@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import whole_int
-from playmart.operators.partitioning import spread
+from playmart.operators.partitioning import meet_whole_rows, spread
 from playmart.operators.quality import enforce_columns
 from playmart.operators.star import (
     dim_artists, dim_songs, dim_time, dim_users, fact_songplays, matched_play_times, songplay_counts, songplay_rows,
@@ -321,7 +321,7 @@ def export_songplays_by_month(fact: DataFrame, path: str) -> DataFrame:
 def deduplicate_table(wh: Warehouse, name: str) -> DataFrame:
     """Replace a table with its distinct rows (all columns, nulls equal); a rerun changes nothing."""
     spec = BY_NAME.get(name)
-    rows = wh.table(name).distinct()
+    rows = meet_whole_rows(wh.table(name)).distinct()
     if spec is not None:
         wh.replace(spec, rows)
     else:
