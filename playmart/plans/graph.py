@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.components import connected_components
+from playmart.operators.partitioning import meet_whole_rows
 from playmart.operators.sequence import neighbor_row
 from playmart.operators.star import song_plays
 from playmart.plans.activity import known_user
@@ -69,7 +70,7 @@ def similar_songs(log: DataFrame, k: int = 5, min_co: int = 2) -> DataFrame:
 
 def artist_transitions(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Weighted edges (src, dst, w): how often a play of dst directly follows one of src in a session."""
-    plays = _session_plays(log).distinct().select("userId", "sessionId", "ts", "itemInSession", "artist")
+    plays = meet_whole_rows(_session_plays(log)).distinct().select("userId", "sessionId", "ts", "itemInSession", "artist")
     bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
     d = neighbor_row(plays, ["userId", "sessionId"], ["ts", "itemInSession"], bucket, F.struct("artist"), "_next",
                      direction="next")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.time import MS_PER_HOUR, ms_to_timestamp
+from playmart.operators.partitioning import meet_whole_rows
 from playmart.operators.sequence import gap_sessions, neighbor_row
 from playmart.operators.star import song_plays
 from playmart.plans.activity import known_user
@@ -43,7 +44,7 @@ def user_level_history(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFram
 
 def page_transition_counts(log: DataFrame, bucket_items: int = 1000) -> DataFrame:
     """How often one page directly follows another within a (userId, sessionId), repeats counted once."""
-    rows = log.distinct().select("userId", "sessionId", "itemInSession", "ts", "page")
+    rows = meet_whole_rows(log).distinct().select("userId", "sessionId", "itemInSession", "ts", "page")
     bucket = F.floor(F.col("itemInSession") / F.lit(bucket_items))
     d = neighbor_row(rows, ["userId", "sessionId"], ["itemInSession", "ts", "page"], bucket,
                      F.struct("page"), "_next", direction="next")
@@ -55,7 +56,7 @@ def page_transition_counts(log: DataFrame, bucket_items: int = 1000) -> DataFram
 def song_transition_counts(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """How often one (song, artist) is played right after another in a listener's session."""
     plays = song_plays(log).where(known_user() & F.col("song").isNotNull() & F.col("artist").isNotNull())
-    rows = plays.distinct().select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
+    rows = meet_whole_rows(plays).distinct().select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
     bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
     d = neighbor_row(rows, ["userId", "sessionId"], ["ts", "itemInSession"], bucket,
                      F.struct("song", "artist"), "_next", direction="next")

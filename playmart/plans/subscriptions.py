@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import MS_PER_DAY, utc_date
+from playmart.operators.partitioning import meet_whole_rows
 from playmart.operators.sequence import neighbor_row
 from playmart.session import scratch_root
 from playmart.sources.tables import read_table
@@ -30,7 +31,7 @@ def churn_warning_signs(log: DataFrame, weeks: int = WEEKS) -> DataFrame:
     of days rather than with leavers times stayers.
     """
     scratch_root(log.sparkSession)
-    daily = log.distinct().groupBy("userId", "page", utc_date("ts").alias("date")).agg(
+    daily = meet_whole_rows(log).distinct().groupBy("userId", "page", utc_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n"), F.min("registration").alias("registration"))
     listener = Window.partitionBy("userId")
     daily = daily.withColumns({
