@@ -179,13 +179,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     A component is named by the smallest key in it.  Rows with equal fingerprints are compared once.
     Rows without a key get the component of their fingerprint; it is null only if no row in it has one.
+    All joins are by shuffle, so fingerprints never pass through the driver.
     """
     scratch_root(docs.sparkSession)
     marked = docs.select(F.col(key).alias("key"), simhash(F.col(text), shingle_words).alias("fp")).checkpoint()
     least = marked.groupBy("fp").agg(F.min("key").alias("least")).checkpoint()
     labels = connected_components(least.select(F.col("fp").alias("node")), fingerprint_links(least.select("fp"), distance))
-    grouped = least.join(labels, F.col("fp") == F.col("node")).select("fp", "least", "label").checkpoint()
+    grouped = least.join(labels.hint("merge"), F.col("fp") == F.col("node")).select("fp", "least", "label").checkpoint()
     names = grouped.groupBy("label").agg(F.min("least").alias("component"))
-    named = join_per_key(grouped, names, "label", "fp").select(F.col("fp").alias("_fp"), "component")
-    return marked.join(named, F.col("fp") == F.col("_fp")).select(
+    named = join_per_key(grouped, names.hint("merge"), "label", "fp").select(F.col("fp").alias("_fp"), "component")
+    return marked.join(named.hint("merge"), F.col("fp") == F.col("_fp")).select(
         F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component")

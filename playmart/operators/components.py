@@ -20,7 +20,7 @@ def _move_to_least(pairs: DataFrame, keep_larger: bool) -> DataFrame:
     held = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("_parts", part) == 1)
     least = dealt.groupBy("node").agg(F.min("other").alias("_least"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("_parts")).select(
         F.col("node").alias("_node"), F.least("node", "_least").alias("parent"), F.explode(held).alias("_part"))
-    joined = dealt.join(least, (F.col("node") == F.col("_node")) & (F.col("part") == F.col("_part")))
+    joined = dealt.join(least.hint("merge"), (F.col("node") == F.col("_node")) & (F.col("part") == F.col("_part")))
     if keep_larger:
         moved = joined.where(F.col("other") > F.col("node")).select(F.col("other").alias("child"), "parent")
     else:
@@ -38,7 +38,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The graph turns into stars around the smallest nodes after a number of rounds that grows with
     the logarithm of the number of nodes, also on long chains; rounds go on until nothing changes.
     Minima are combined before each shuffle, and a node with very many neighbours is dealt to many
-    tasks.  Each round's links are checkpointed in the shared folder.
+many tasks.  Each round's links are checkpointed in the shared folder.  Joins are by shuffle at any size: Spark
+    would collect a side of some megabytes in the driver, round after round, to copy it to all tasks.
     """
     scratch_root(nodes.sparkSession)
     links = edges.where(F.col("a") != F.col("b")).select(
@@ -54,5 +55,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.struct(F.col("parent").alias("node"), F.col("child").alias("other")))).alias("_p")).select("_p.*")
         down = _move_to_least(both, keep_larger=True).select(F.col("child").alias("node"), F.col("parent").alias("other"))
         links = _move_to_least(down, keep_larger=False).checkpoint()
-    return nodes.select("node").join(links, F.col("node") == F.col("child"), "left").select(
+    return nodes.select("node").join(links.hint("merge"), F.col("node") == F.col("child"), "left").select(
         "node", F.coalesce("parent", "node").alias("label"))

@@ -49,3 +49,10 @@ def test_neighbours_of_a_hub_are_dealt_to_many_parts(spark):
 
 def test_no_edges(spark):
     assert _labels(spark, range(3), []) == {0: 0, 1: 1, 2: 2}
+
+
+def test_no_side_of_a_join_passes_through_the_driver(spark):
+    pairs = spark.range(1, 50).selectExpr("0L AS node", "id AS other")
+    edges = spark.range(1, 50).selectExpr("0L AS a", "id AS b")
+    for found in (_move_to_least(pairs, keep_larger=True), connected_components(spark.range(50).toDF("node"), edges)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
