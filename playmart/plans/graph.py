@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.components import connected_components
-from playmart.operators.partitioning import meet_whole_rows
+from playmart.operators.keys import assign_ids
 from playmart.operators.sequence import neighbor_row
 from playmart.operators.star import song_plays
 from playmart.plans.activity import known_user
@@ -68,14 +68,17 @@ def similar_songs(log: DataFrame, k: int = 5, min_co: int = 2) -> DataFrame:
                          F.col("co").alias("co_sessions"))
 
 
-def artist_transitions(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
-    """Weighted edges (src, dst, w): how often a play of dst directly follows one of src in a session."""
-    plays = meet_whole_rows(_session_plays(log)).distinct().select("userId", "sessionId", "ts", "itemInSession", "artist")
+def artist_transitions(plays: DataFrame, artist: str = "artist", bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Weighted edges (src, dst, w): how often a play of dst directly follows one of src in a session.
+
+    Repeated rows need no removal: copies of a play stand side by side, and a play after one of the same artist
+    is no edge.
+    """
     bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
-    d = neighbor_row(plays, ["userId", "sessionId"], ["ts", "itemInSession"], bucket, F.struct("artist"), "_next",
-                     direction="next")
-    edges = d.where(F.col("_next").isNotNull() & (F.col("artist") != F.col("_next.artist")))
-    return edges.groupBy(F.col("artist").alias("src"), F.col("_next.artist").alias("dst")).agg(
+    d = neighbor_row(plays.select("userId", "sessionId", "ts", "itemInSession", artist), ["userId", "sessionId"],
+                     ["ts", "itemInSession", artist], bucket, F.struct(artist), "_next", direction="next")
+    edges = d.where(F.col("_next").isNotNull() & (F.col(artist) != F.col(f"_next.{artist}")))
+    return edges.groupBy(F.col(artist).alias("src"), F.col(f"_next.{artist}").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w"))
 
 
@@ -92,20 +95,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_erro
     (L1, relative to its total) less than ``rel_error * (1 - d) / N`` over
     those rounds; the remaining error per rank is then below ``rel_error``.
     Each round shrinks the movement by the damping factor at least; once rounding errors stop that, the
-    vector cannot get more exact and iteration ends too.
+    vector cannot get more exact and iteration ends too.  At each check the vector is scaled so that its total
+    solves the equation: an error of the total would shrink by the damping factor only, others do much faster.
     The static inputs are hash-partitioned by node so a round shuffles only
     the summed inflow.
     """
     spark = nodes.sparkSession
     scratch_root(spark)
     n_nodes = nodes.count()
+    edges = edges.checkpoint()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_total"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_total")).alias("p")) \
         .repartition(parts, "src").checkpoint()
     base = (1.0 - damping) / n_nodes
     tol = rel_error * (1.0 - damping) / n_nodes
-    ids = nodes.select("node").repartition(parts, "node").checkpoint()
+    ids = nodes.join(out_w, F.col("node") == F.col("src"), "left").select("node", F.col("_total").isNull().alias("_ends")) \
+        .repartition(parts, "node").checkpoint()
     y = ids.select("node", F.lit(1.0 / n_nodes).alias("y")).checkpoint()
     last, moved_before = y, float("inf")
     for i in count(1):
@@ -114,20 +120,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_erro
             "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
         if i % check_every == 0:
             y = y.checkpoint()
-            moved = y.join(last.withColumnRenamed("y", "_prev"), "node").agg(
-                F.sum(F.abs(F.col("y") - F.col("_prev"))), F.sum("y")).first()
-            last = y
+            moved = y.join(last.withColumnRenamed("y", "_prev"), "node").join(ids, "node").agg(
+                F.sum(F.abs(F.col("y") - F.col("_prev"))), F.sum("y"), F.sum(F.when(F.col("_ends"), F.col("y")).otherwise(0.0))).first()
             if moved[0] <= tol * moved[1] or moved[0] >= moved_before:
                 break
             moved_before = moved[0]
+            scale = (1.0 - damping) / (moved[1] - damping * (moved[1] - moved[2]))
+            last = y = y.select("node", (F.col("y") * scale).alias("y"))
     total = y.agg(F.sum("y")).scalar()
     return y.select("node", (F.col("y") / total).alias("rank"))
 
 
 def artist_pagerank(log: DataFrame) -> DataFrame:
     """PageRank of artists over the graph of which artist is played right after which."""
-    nodes = _session_plays(log).select(F.col("artist").alias("node")).distinct()
-    return pagerank(nodes, artist_transitions(log)).select(F.col("node").alias("artist"), "rank")
+    plays = _session_plays(log)
+    artists = assign_ids(plays.select("artist").distinct(), "node")
+    edges = artist_transitions(plays.join(artists, "artist"), "node")
+    return pagerank(artists.select("node"), edges).join(artists, "node").select("artist", "rank")
 
 
 def artist_communities(log: DataFrame, min_sessions: int = 3) -> DataFrame:

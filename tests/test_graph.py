@@ -87,3 +87,12 @@ def test_communities_match_union_find(spark, folder):
     want = {a: min(m, key=lambda s: s.encode()) for m in members.values() for a in m}
     got = {r.artist: r.community for r in graph.artist_communities_job(spark, folder).collect()}
     assert got == want
+
+
+def test_transitions_ignore_repeated_rows_without_reading_whole_rows(spark):
+    rows = [("1", 1, t, t, a, "NextSong", "browser") for t, a in [(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, "b"), (4, "a"), (5, "b")]]
+    plays = spark.createDataFrame(rows, "userId string, sessionId int, ts long, itemInSession long, artist string, page string, "
+                                        "userAgent string").repartition(2)
+    found = graph.artist_transitions(plays)
+    assert {tuple(r) for r in found.collect()} == {("a", "b", 2.0), ("b", "a", 1.0)}
+    assert "userAgent" not in found._jdf.queryExecution().optimizedPlan().toString().split("Repartition")[0]
