@@ -26,46 +26,47 @@ def _session_plays(log: DataFrame) -> DataFrame:
     return song_plays(log).where(known_user() & F.col("artist").isNotNull())
 
 
-def co_session_counts(items: DataFrame, item_cols: list[str], min_sessions: int) -> DataFrame:
-    """For pairs of different items (a < b) played in the same sessions: the number of such sessions.
-
-    ``items`` holds one row per (session key, item).  An item in fewer than
-    ``min_sessions`` sessions cannot reach that count with any partner, so it
-    is dropped before pairing (exactly).  Pairs are then formed per session by
-    a join on the session key; adaptive execution splits a session holding
-    many items across tasks, and pair counts are combined map-side before the
-    shuffle.  Only pairs in at least ``min_sessions`` sessions are kept.
+def number_items(plays: DataFrame, names: list[str], min_sessions: int) -> tuple[DataFrame, DataFrame]:
+    """Played items as numbers: (item, names, n) of all, and (session, item) of those in ``min_sessions`` sessions.
+
+    Numbers rise with the names in binary order; ``n`` is an item's number of sessions.  Pairs of items are many
+    more than plays, and as numbers they take a fraction of the room that titles and artist names take.
+    """
+    items = plays.select(F.struct("userId", "sessionId").alias("session"), *names).distinct()
+    known = assign_ids(items.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).sort(*names), "item")
+    frequent = known.where(F.col("n") >= min_sessions).select("item", *names)
+    return known, items.join(frequent, names).select("session", "item").checkpoint()
+
+
+def co_session_counts(items: DataFrame, min_sessions: int) -> DataFrame:
+    """For pairs of items (a < b) in at least ``min_sessions`` common sessions: (a, b, co), co their number.
+
+    ``items`` holds one row per (session, item).  Pairs are formed per session by a join on the session;
+    adaptive execution splits a session holding many items across tasks, and pair counts are combined
+    map-side before the shuffle.
     """
-    frequent = items.groupBy(*item_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_sessions)
-    items = items.join(frequent.select(*item_cols), item_cols, "left_semi")
-    a = items.select("_s", *[F.col(c).alias(f"a_{c}") for c in item_cols])
-    b = items.select(F.col("_s").alias("_s2"), *[F.col(c).alias(f"b_{c}") for c in item_cols])
-    a_key = F.struct(*[F.col(f"a_{c}") for c in item_cols])
-    b_key = F.struct(*[F.col(f"b_{c}") for c in item_cols])
-    pairs = a.join(b, (F.col("_s") == F.col("_s2")) & (a_key < b_key))
-    counts = pairs.groupBy(*[f"a_{c}" for c in item_cols], *[f"b_{c}" for c in item_cols]).agg(
-        F.count(F.lit(1)).alias("co"))
-    return counts.where(F.col("co") >= min_sessions)
+    a = items.select("session", F.col("item").alias("a"))
+    b = items.select(F.col("session").alias("_session"), F.col("item").alias("b"))
+    pairs = a.join(b, (F.col("session") == F.col("_session")) & (F.col("a") < F.col("b")))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("co")).where(F.col("co") >= min_sessions)
 
 
 def similar_songs(log: DataFrame, k: int = 5, min_co: int = 2) -> DataFrame:
     """For each song, the k songs most often played in the same sessions, by cosine similarity of session sets."""
-    plays = _session_plays(log).where(F.col("song").isNotNull())
-    items = plays.select(F.struct("userId", "sessionId").alias("_s"), "song", "artist").distinct()
-    n = items.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
-    co = co_session_counts(items, ["song", "artist"], min_co)
-    both = co.select(F.col("a_song").alias("song"), F.col("a_artist").alias("artist"),
-                     F.col("b_song").alias("similar_song"), F.col("b_artist").alias("similar_artist"), "co").unionByName(
-        co.select(F.col("b_song").alias("song"), F.col("b_artist").alias("artist"),
-                  F.col("a_song").alias("similar_song"), F.col("a_artist").alias("similar_artist"), "co"))
-    na = n.select(F.col("song"), F.col("artist"), F.col("n").alias("na"))
-    nb = n.select(F.col("song").alias("similar_song"), F.col("artist").alias("similar_artist"), F.col("n").alias("nb"))
-    scored = both.join(na, ["song", "artist"]).join(nb, ["similar_song", "similar_artist"]).withColumn(
+    # A song in fewer than min_co sessions cannot reach that count with any other, so it is left out of the pairs.
+    songs, items = number_items(_session_plays(log).where(F.col("song").isNotNull()), ["song", "artist"], min_co)
+    co = co_session_counts(items, min_co)
+    scored = co.join(songs.select(F.col("item").alias("a"), F.col("n").alias("na")), "a").join(
+        songs.select(F.col("item").alias("b"), F.col("n").alias("nb")), "b").withColumn(
         "similarity", F.col("co") / F.sqrt(F.col("na") * F.col("nb")))
-    w = Window.partitionBy("song", "artist").orderBy(F.desc("similarity"), "similar_song", "similar_artist")
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("song", "artist", "rank", "similar_song", "similar_artist", "similarity",
-                         F.col("co").alias("co_sessions"))
+    both = scored.select("similarity", "co", F.explode(F.array(
+        F.struct(F.col("a").alias("item"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("item"), F.col("a").alias("other")))).alias("_p")).select("_p.*", "similarity", "co")
+    w = Window.partitionBy("item").orderBy(F.desc("similarity"), "other")
+    ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    others = songs.select(F.col("item").alias("other"), F.col("song").alias("similar_song"), F.col("artist").alias("similar_artist"))
+    return ranked.join(songs, "item").join(others, "other").select(
+        "song", "artist", "rank", "similar_song", "similar_artist", "similarity", F.col("co").alias("co_sessions"))
 
 
 def artist_transitions(plays: DataFrame, artist: str = "artist", bucket_ms: int = MS_PER_HOUR) -> DataFrame:
@@ -141,11 +142,10 @@ def artist_pagerank(log: DataFrame) -> DataFrame:
 
 def artist_communities(log: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Connected communities of artists sharing at least ``min_sessions`` sessions; named by the smallest artist."""
-    items = _session_plays(log).select(F.struct("userId", "sessionId").alias("_s"), "artist").distinct()
-    links = co_session_counts(items, ["artist"], min_sessions).select(
-        F.col("a_artist").alias("a"), F.col("b_artist").alias("b"))
-    nodes = items.select(F.col("artist").alias("node")).distinct()
-    return connected_components(nodes, links).select(F.col("node").alias("artist"), F.col("label").alias("community"))
+    artists, items = number_items(_session_plays(log), ["artist"], min_sessions)
+    found = connected_components(artists.select(F.col("item").alias("node")), co_session_counts(items, min_sessions))
+    names = artists.select(F.col("item").alias("label"), F.col("artist").alias("community"))
+    return found.join(artists, F.col("node") == F.col("item")).join(names, "label").select("artist", "community")
 
 
 def similar_songs_job(spark: SparkSession, folder: str) -> DataFrame:

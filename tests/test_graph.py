@@ -89,6 +89,16 @@ def test_communities_match_union_find(spark, folder):
     assert got == want
 
 
+def test_pairs_of_items_travel_as_numbers_in_the_order_of_their_names(spark):
+    plays = spark.createDataFrame([("1", 1, "b"), ("1", 1, "a"), ("1", 2, "é"), ("1", 2, "a"), ("1", 1, "a"), ("2", 2, "Z")],
+                                  "userId string, sessionId int, artist string")
+    known, items = graph.number_items(plays, ["artist"], 1)
+    assert [(r.artist, r.n) for r in known.sort("item").collect()] == [("Z", 1), ("a", 2), ("b", 1), ("é", 1)]
+    pairs = graph.co_session_counts(items, 1)
+    assert dict(pairs.dtypes) == {"a": "bigint", "b": "bigint", "co": "bigint"}
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 1), (1, 3, 1)}
+
+
 def test_transitions_ignore_repeated_rows_without_reading_whole_rows(spark):
     rows = [("1", 1, t, t, a, "NextSong", "browser") for t, a in [(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, "b"), (4, "a"), (5, "b")]]
     plays = spark.createDataFrame(rows, "userId string, sessionId int, ts long, itemInSession long, artist string, page string, "
