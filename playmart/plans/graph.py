@@ -21,34 +21,42 @@ from playmart.session import scratch_root
 from playmart.sources.tables import listen_log
 from playmart.functions.time import MS_PER_HOUR
 
+PAIRS_PER_TASK = 4_000_000  # pairs of items counted in one task
+
 
 def _session_plays(log: DataFrame) -> DataFrame:
     return song_plays(log).where(known_user() & F.col("artist").isNotNull())
 
 
 def number_items(plays: DataFrame, names: list[str], min_sessions: int) -> tuple[DataFrame, DataFrame]:
-    """Played items as numbers: (item, names, n) of all, and (session, item) of those in ``min_sessions`` sessions.
+    """Played items as numbers: (item, names, n) of all, and (session, item, n) of those in ``min_sessions`` sessions.
 
     Numbers rise with the names in binary order; ``n`` is an item's number of sessions.  Pairs of items are many
     more than plays, and as numbers they take a fraction of the room that titles and artist names take.
     """
     items = plays.select(F.struct("userId", "sessionId").alias("session"), *names).distinct()
     known = assign_ids(items.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).sort(*names), "item")
-    frequent = known.where(F.col("n") >= min_sessions).select("item", *names)
-    return known, items.join(frequent, names).select("session", "item").checkpoint()
+    frequent = known.where(F.col("n") >= min_sessions).select("item", "n", *names)
+    return known, items.join(frequent, names).select("session", "item", "n")
 
 
 def co_session_counts(items: DataFrame, min_sessions: int) -> DataFrame:
     """For pairs of items (a < b) in at least ``min_sessions`` common sessions: (a, b, co), co their number.
 
-    ``items`` holds one row per (session, item).  Pairs are formed per session by a join on the session;
-    adaptive execution splits a session holding many items across tasks, and pair counts are combined
-    map-side before the shuffle.
+    ``items`` holds one row per (session, item), with the item's number of sessions ``n``.  Each item meets, as one
+    list per session, the more frequent items beside it; pairs are formed and counted only after that shuffle.
+    As the rarer item of a pair decides about its task, the most popular items do not fill one.
     """
-    a = items.select("session", F.col("item").alias("a"))
-    b = items.select(F.col("session").alias("_session"), F.col("item").alias("b"))
-    pairs = a.join(b, (F.col("session") == F.col("_session")) & (F.col("a") < F.col("b")))
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("co")).where(F.col("co") >= min_sessions)
+    by_rarity = F.sort_array(F.collect_list(F.struct("n", F.col("item").cast("int").alias("item"))))
+    sessions = items.groupBy("session").agg(by_rarity.alias("_all")).select(F.col("_all.item").alias("items")).checkpoint()
+    size = F.size("items").cast("long")
+    pairs = sessions.agg(F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0))).first()[0]
+    parts = max(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(pairs) // PAIRS_PER_TASK + 1)
+    beside = sessions.select("items", F.posexplode("items").alias("at", "rarer")).where(F.col("at") + 1 < F.size("items")).select(
+        "rarer", F.slice("items", F.col("at") + 2, F.size("items")).alias("others"))
+    met = beside.repartition(parts, "rarer").select("rarer", F.explode("others").alias("other"))
+    counts = met.groupBy("rarer", "other").agg(F.count(F.lit(1)).alias("co")).where(F.col("co") >= min_sessions)
+    return counts.select(F.least("rarer", "other").cast("long").alias("a"), F.greatest("rarer", "other").cast("long").alias("b"), "co")
 
 
 def similar_songs(log: DataFrame, k: int = 5, min_co: int = 2) -> DataFrame:

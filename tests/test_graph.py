@@ -1,5 +1,6 @@
 """Graph reports against plain-Python versions on the smallest tables."""
 
+import re
 from collections import defaultdict
 
 import duckdb
@@ -99,6 +100,15 @@ def test_pairs_of_items_travel_as_numbers_in_the_order_of_their_names(spark):
     assert {tuple(r) for r in pairs.collect()} == {(1, 2, 1), (1, 3, 1)}
 
 
+def test_pairs_of_items_are_formed_after_the_shuffle(spark, capsys):
+    items = spark.createDataFrame([("1", i, 2) for i in range(5)] + [("2", i, 2) for i in range(5)], "session string, item long, n long")
+    pairs = graph.co_session_counts(items, 2)
+    assert {tuple(r) for r in pairs.collect()} == {(a, b, 2) for b in range(5) for a in range(b)}
+    pairs.explain()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert keys and all(k.count("#") == 1 for k in keys)
+
+
 def test_transitions_ignore_repeated_rows_without_reading_whole_rows(spark):
     rows = [("1", 1, t, t, a, "NextSong", "browser") for t, a in [(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, "b"), (4, "a"), (5, "b")]]
     plays = spark.createDataFrame(rows, "userId string, sessionId int, ts long, itemInSession long, artist string, page string, "
