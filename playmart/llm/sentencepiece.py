@@ -79,6 +79,13 @@ def transfer(pieces: Pieces, head: bool, length: int, text: str) -> np.ndarray:
     return matrix
 
 
+def in_slices(batches: Iterator[pd.Series], rows: int = 128) -> Iterator[pd.Series]:
+    """The batches in short slices, so that only a few texts' ids are in memory before they leave the task."""
+    for texts in batches:
+        for at in range(0, len(texts), rows):
+            yield texts.iloc[at:at + rows]
+
+
 def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", chunk: int = CHUNK) -> DataFrame:
     """Encode whole documents with a BPE model file: (key, text_hash, chunk, ids, restored).
 
@@ -96,7 +103,7 @@ def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str
     @F.pandas_udf(ENCODED)
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = Pieces(model)
-        for texts in batches:
+        for texts in in_slices(batches):
             ids = [pieces.encode(t, True) for t in texts]
             yield pd.DataFrame({"ids": ids, "restored": [pieces.restores(i, t, True) for i, t in zip(ids, texts)]})
 

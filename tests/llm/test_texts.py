@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,12 @@ def test_creative_commons_versions(spark):
     assert {r.doc_id: r.labels for r in licenses.license_report(docs).collect()} == {i: label for i, (_, label) in enumerate(rows)}
 
 
+def test_few_texts_are_encoded_at_a_time():
+    texts = pd.Series([str(i) for i in range(1000)])
+    slices = list(sentencepiece.in_slices(iter([texts[:700], texts[700:]])))
+    assert max(map(len, slices)) <= 128 and [t for s in slices for t in s] == texts.tolist()
+
+
 def test_chunked_encoding_equals_the_undivided_one(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     parts = ["the", "in", "g", " ", "  ", "é", "一", "😀", "====", "a", "\n", "tion"]
