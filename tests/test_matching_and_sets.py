@@ -1,6 +1,7 @@
 """Near song matches, stored listener sketches, frequent song sets and table changes against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -129,6 +130,31 @@ def test_changed_keys_compare_bags_exactly(spark):
     assert got == {("a", "changed", 2, 1), ("d", "removed", 1, 0), ("f", "added", 0, 1), ("e", "changed", 2, 2)}
 
 
+def test_changed_groups_compare_like_changed_keys(spark):
+    same = [("same", "x", None, 0.0), ("same", "x", None, 0.0), ("same", None, "x", float("nan")), (None, None, None, None)]
+    before = [*same, ("moved", "x", None, 1.0), ("cut", "xy", "z", 1.0), ("repeats", "x", "x", 1.0), ("repeats", "x", "x", 1.0),
+              ("repeats", "y", "y", 1.0), ("case", "X", "x", 1.0), ("gone", "x", "x", 1.0), ("fewer", "x", "x", 1.0), ("fewer", "x", "x", 1.0)]
+    after = [*same[::-1], ("moved", None, "x", 1.0), ("cut", "x", "yz", 1.0), ("repeats", "x", "x", 1.0), ("repeats", "y", "y", 1.0),
+             ("repeats", "y", "y", 1.0), ("case", "x", "x", 1.0), ("new", "x", "x", 1.0), ("fewer", "x", "x", 1.0)]
+    after[3] = ("same", "x", None, -0.0)
+    tables = [spark.createDataFrame(rows, "k string, a string, b string, v double") for rows in (before, after)]
+    got, want = ({tuple(r) for r in find(*tables, F.col("k")).collect()} for find in (changes.changed_groups, changes.changed_keys))
+    assert got == want == {("moved", "changed", 1, 1), ("cut", "changed", 1, 1), ("repeats", "changed", 3, 3), ("case", "changed", 1, 1),
+                           ("gone", "removed", 1, 0), ("new", "added", 0, 1), ("fewer", "changed", 2, 1)}
+
+
+def test_star_changes_do_not_shuffle_whole_songplays(spark, capsys):
+    """A play can match very many catalog records, so its songplays may be far more than the log's rows."""
+    row = "timestamp '2024-01-01 10:00:00' sp_start_time, 1 sp_user_id, 'free' sp_level, 'S' sp_song_id, 'here' sp_location"
+    before, after = ({"songplays": spark.range(n).selectExpr(*row.split(", "))} for n in (2, 3))
+    found = changes.star_changes(before, after)
+    assert [tuple(r) for r in found.collect()] == [("songplays", "2024-01-01", "changed", 2, 3)]
+    capsys.readouterr()
+    found.explain()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert keys and not any("sp_" in k for k in keys)
+
+
 def test_star_changes_against_plain_bags(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     got = {(r.table_name, r.key_value): (r.change, r.rows_before, r.rows_after) for r in changes.star_changes_job(spark, folder).collect()}
